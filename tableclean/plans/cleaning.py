@@ -64,6 +64,44 @@ def clean_engagements_df(raw: DataFrame) -> DataFrame:
     return fill_codes(dedup_rows(raw))
 
 
+class CleaningStages:
+    """Every intermediate table of one cleaning run, built lazily from the four raw tables.
+
+    Audits count rows at the stage where a step meets them, so they need the
+    stages, not only the results.  Nothing runs until an action is taken.
+    """
+
+    def __init__(self, roster_raw: DataFrame, log_raw: DataFrame, survey_raw: DataFrame,
+                 engagements_raw: DataFrame, email_nulls: str = identity.EMAIL_NULLS_EQUAL):
+        self.roster_raw = roster_raw
+        self.roster_distinct = dedup_rows(roster_raw)
+        self.roster_normalised = parse_enrollment(fill_codes(normalise_state(self.roster_distinct)))
+        self.roster_clean = dedup_keep_first(self.roster_normalised, ["fellow_id"])
+
+        self.log_raw = log_raw
+        self.log_distinct = dedup_rows(log_raw)
+        self.log_kept = drop_sentinel(self.log_distinct, "week_number", [SENTINEL_WEEK])
+        self.log_clean = normalise_state(fill_codes(self.log_kept))
+
+        self.survey_raw = survey_raw
+        self.survey_clean = clean_responses_df(survey_raw)
+
+        self.engagements_raw = engagements_raw
+        self.engagements_distinct = dedup_rows(engagements_raw)
+        self.engagements_clean = fill_codes(self.engagements_distinct)
+
+        self.email_nulls = email_nulls
+        self.contacts = identity.latest_contacts(self.survey_clean)
+        self.joined = identity.attach_contacts(self.roster_clean, self.contacts)
+        self.after_email = identity.email_pass(self.joined, email_nulls=email_nulls)
+        self.final = identity.phone_pass(self.after_email)
+
+    @classmethod
+    def from_dir(cls, spark: SparkSession, base_dir: str, **kw) -> "CleaningStages":
+        return cls(tables.roster(spark, base_dir), tables.centre_log(spark, base_dir),
+                   tables.survey(spark, base_dir), tables.engagements(spark, base_dir), **kw)
+
+
 def clean_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_roster_df(tables.roster(spark, base_dir))
 
