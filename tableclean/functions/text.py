@@ -39,15 +39,23 @@ def title_case(c, strip: bool = True) -> Column:
     return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
 
 
-def utc_text(ts) -> Column:
+def utc_wall_clock(ts) -> Column:
+    """The UTC wall-clock time of a timestamp, whatever the session time zone."""
+    local = _col(ts).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+
+
+def utc_text(ts, seconds_only: bool = False) -> Column:
     """Render a timestamp as ISO text 'yyyy-MM-dd HH:mm:ss[.ffffff]' in UTC.
 
-    Independent of the session time zone: the instant is first turned into a
-    UTC wall-clock value and then cast to text.
+    Fractional seconds appear only when present; ``seconds_only`` drops them.
     """
-    return F.convert_timezone(F.lit("UTC"), _col(ts)).cast("string")
+    wall = utc_wall_clock(ts)
+    if seconds_only:
+        return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    return wall.cast("string")
 
 
 def utc_date(ts) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), _col(ts)))
+    return F.to_date(utc_wall_clock(ts))

@@ -191,7 +191,11 @@ def _render(template: str, n_col: str | None) -> Column:
 
 def issue_report_df(st: CleaningStages) -> DataFrame:
     """The ordered findings of a run: seq, table, rule, count and the run log's message."""
-    w = audit_summary(st)
+    return issue_report_from_summary(audit_summary(st))
+
+
+def issue_report_from_summary(w: DataFrame) -> DataFrame:
+    """The ordered findings built from a one-row audit summary (see ``audit_summary``)."""
     items = []
     for table, rule, n_col, always, template in ISSUE_MESSAGES:
         msg = _render(template, n_col)
