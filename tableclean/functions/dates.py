@@ -32,38 +32,36 @@ def try_parse_date(c, fmt: str) -> Column:
     return F.when(value.rlike(shape), parsed) if shape else parsed
 
 
-def chosen_format_index(df: DataFrame, column: str, order_by: str = "src_row",
-                        formats=DATE_FORMATS) -> Column:
-    """Index into ``formats`` of the first format that parses the first non-null value.
+def format_choice(source: DataFrame, column: str, order_by: str = "src_row",
+                  formats=DATE_FORMATS) -> Column:
+    """1-based position in ``formats`` of the first format that parses the first non-null value.
 
-    The first value is the non-null one with the lowest ``order_by``; it is found
-    by one global aggregate that Spark runs as a scalar subquery.  -1 when no
-    format parses it.
+    The first value is the non-null one with the lowest ``order_by`` in
+    ``source``.  ``len(formats) + 1`` means no format parses it.  The choice is
+    one global aggregate that Spark runs once as a scalar subquery.
     """
-    first = (df.where(F.col(column).isNotNull())
-             .agg(F.min_by(F.col(column), F.col(order_by)).alias("first_value"))
-             .scalar())
-    idx = F.lit(-1)
+    first = F.col("first_value")
+    k = F.lit(len(formats) + 1)
     for i in reversed(range(len(formats))):
-        idx = F.when(try_parse_date(first, formats[i]).isNotNull(), F.lit(i)).otherwise(idx)
-    return idx
+        k = F.when(try_parse_date(first, formats[i]).isNotNull(), F.lit(i + 1)).otherwise(k)
+    return (source.where(F.col(column).isNotNull())
+            .agg(F.min_by(F.col(column), F.col(order_by)).alias("first_value"))
+            .select(k.alias("choice")).scalar())
 
 
 def parse_date_column(df: DataFrame, column: str, order_by: str = "src_row",
-                      formats=DATE_FORMATS, explicit: bool = False) -> Column:
+                      formats=DATE_FORMATS, explicit: bool = False,
+                      source: DataFrame | None = None) -> Column:
     """Parsed date for ``column`` with a format fixed for the whole column.
 
     With ``explicit=False`` the format is the first of ``formats`` that parses
-    the first non-null value (by ``order_by``); when none does, each value is
-    tried against every format in order.  With ``explicit=True`` every value is
-    tried against ``formats`` in order.
+    the first non-null value (by ``order_by``) of ``source`` (default ``df``);
+    when none does, each value is tried against every format in order.  With
+    ``explicit=True`` every value is tried against ``formats`` in order.
     """
     attempts = [try_parse_date(column, f) for f in formats]
     fallback = F.coalesce(*attempts)
     if explicit:
         return fallback
-    idx = chosen_format_index(df, column, order_by, formats)
-    out = fallback
-    for i in reversed(range(len(formats))):
-        out = F.when(idx == i, attempts[i]).otherwise(out)
-    return out
+    choice = format_choice(source if source is not None else df, column, order_by, formats)
+    return F.element_at(F.array(*attempts, fallback), choice)

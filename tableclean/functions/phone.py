@@ -24,7 +24,9 @@ def standardize_phone(c, country_code: str = "234", digits: int = 10) -> Column:
     s = F.regexp_replace(raw.cast("string"), PHONE_SEPARATORS, "")
     s = F.regexp_replace(s, r"^\+", "")
     s = F.regexp_replace(s, r"^00", "")
-    cc = F.lit(country_code)
-    s = F.when(s.startswith("0"), F.concat(cc, F.substring(s, 2, 1 << 30))).otherwise(s)
-    s = F.when(s.startswith(country_code), s).otherwise(F.concat(cc, s))
-    return F.when(s.rlike(rf"^{country_code}[0-9]{{{digits}}}\z"), s)
+    s = F.regexp_replace(s, r"^0", country_code)
+    s = F.regexp_replace(s, rf"^(?!{country_code})", country_code)
+    # Each step reads the previous one exactly once; the final check keeps the
+    # value via a one-element array so it is not computed a second time.
+    pattern = rf"^{country_code}[0-9]{{{digits}}}\z"
+    return F.try_element_at(F.filter(F.array(s), lambda v: v.rlike(pattern)), F.lit(1))

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tableclean.functions.dates import parse_date_column
 from tableclean.operators.dedup import attach_first_position, data_columns
 from tableclean.operators.identity import identity_removals as _identity_removals
+from tableclean.plans import cleaning as _c
 from tableclean.plans.cleaning import SENTINEL_WEEK, CleaningStages
+from tableclean.plans.sqltext import column_date_sql as _date_sql
 
 _LONG = "table_name string, rule string, n bigint"
 
@@ -48,7 +50,8 @@ def stage_counts(st: CleaningStages) -> DataFrame:
         _rows(st.roster_distinct, "fellows",
               {"distinct_rows": F.count(F.lit(1)),
                "codes_filled": _count_if(F.col("alc_code").isNull()),
-               "dates_unparsed": _count_if(parse_date_column(st.roster_distinct, "enrollment_date").isNull())}),
+               "dates_unparsed": _count_if(parse_date_column(st.roster_distinct, "enrollment_date",
+                                                             source=st.roster_raw).isNull())}),
         _rows(st.roster_clean, "fellows", {"clean_rows": F.count(F.lit(1))}),
         _rows(st.log_raw, "alc", {"rows_in": F.count(F.lit(1))}),
         _rows(st.log_distinct, "alc", {"distinct_rows": F.count(F.lit(1)),
@@ -332,3 +335,193 @@ def duplicate_survivor_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def identity_removals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fellows removed by the email or phone pass, with the earlier fellow they clashed with."""
     return identity_removals_df(CleaningStages.from_dir(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Plain-SQL statements of the audit results, over the raw tables as views.
+# ---------------------------------------------------------------------------
+
+AUDIT_COUNTS_SQL = f"""
+WITH rd AS ({_c.ROSTER_DISTINCT_ROWS_SQL}),
+     first_date AS (SELECT min_by(enrollment_date, src_row) AS v FROM fellows_cohort WHERE enrollment_date IS NOT NULL),
+     ld AS ({_c.CENTRE_LOG_DISTINCT_ROWS_SQL}),
+     ed AS ({_c.ENGAGEMENTS_DISTINCT_ROWS_SQL}),
+     sc AS ({_c.CLEAN_RESPONSES_SQL}),
+     j AS ({_c.ROSTER_CONTACT_JOIN_SQL}),
+     ae AS ({_c.AFTER_EMAIL_PASS_SQL}),
+     fin AS ({_c.DEDUP_IDENTITIES_SQL})
+SELECT
+  (SELECT count(*) FROM fellows_cohort) AS fellows_rows_in,
+  (SELECT count(*) FROM rd) AS fellows_distinct_rows,
+  (SELECT count(*) FROM rd WHERE alc_code IS NULL) AS fellows_codes_filled,
+  (SELECT count(*) FROM rd, first_date WHERE {_date_sql('rd.enrollment_date', 'first_date.v')} IS NULL)
+    AS fellows_dates_unparsed,
+  (SELECT count(*) FROM (SELECT DISTINCT fellow_id FROM rd) x) AS fellows_clean_rows,
+  (SELECT count(*) FROM alc_weekly_log) AS alc_rows_in,
+  (SELECT count(*) FROM ld) AS alc_distinct_rows,
+  (SELECT count(*) FROM ld WHERE week_number = 99) AS alc_sentinel_weeks,
+  (SELECT count(*) FROM ld WHERE alc_code IS NULL AND week_number IS DISTINCT FROM 99) AS alc_codes_filled,
+  (SELECT count(*) FROM reflection_survey) AS survey_rows_in,
+  (SELECT count(*) FROM sc) AS survey_clean_rows,
+  (SELECT count(phone_number) FROM sc) AS survey_phones_present,
+  (SELECT count(phone_std) FROM sc) AS survey_phones_standardised,
+  (SELECT count(*) FROM employer_engagement) AS employer_rows_in,
+  (SELECT count(*) FROM ed) AS employer_distinct_rows,
+  (SELECT count(*) FROM ed WHERE alc_code IS NULL) AS employer_codes_filled,
+  (SELECT count(*) FROM ae) AS identity_after_email,
+  (SELECT count(*) FROM j WHERE email IS NULL) - (SELECT count(*) FROM ae WHERE email IS NULL) AS identity_email_null,
+  (SELECT count(*) FROM fin) AS identity_final_rows
+"""
+
+AUDIT_DERIVED_SQL = f"""
+SELECT *,
+  fellows_rows_in - fellows_distinct_rows AS fellows_full_row,
+  fellows_distinct_rows - fellows_clean_rows AS fellows_fellow_id,
+  alc_rows_in - alc_distinct_rows AS alc_full_row,
+  alc_distinct_rows - alc_sentinel_weeks AS alc_clean_rows,
+  survey_rows_in - survey_clean_rows AS survey_fellow_week,
+  survey_phones_present - survey_phones_standardised AS survey_phones_lost,
+  employer_rows_in - employer_distinct_rows AS employer_full_row,
+  fellows_clean_rows AS identity_rows_before,
+  fellows_clean_rows - identity_after_email AS identity_email,
+  identity_after_email - identity_final_rows AS identity_phone
+FROM ({AUDIT_COUNTS_SQL}) c
+"""
+
+DUPLICATE_COUNTS_SQL = f"""
+WITH a AS ({AUDIT_DERIVED_SQL})
+SELECT 'fellows' AS table_name, 'full_row' AS rule, CAST(fellows_full_row AS BIGINT) AS surplus FROM a
+UNION ALL SELECT 'fellows', 'fellow_id', CAST(fellows_fellow_id AS BIGINT) FROM a
+UNION ALL SELECT 'alc', 'full_row', CAST(alc_full_row AS BIGINT) FROM a
+UNION ALL SELECT 'survey', 'fellow_week', CAST(survey_fellow_week AS BIGINT) FROM a
+UNION ALL SELECT 'employer', 'full_row', CAST(employer_full_row AS BIGINT) FROM a
+"""
+
+DEFECT_COUNTS_SQL = f"""
+WITH a AS ({AUDIT_DERIVED_SQL})
+SELECT 'fellows' AS table_name, 'codes_filled' AS rule, CAST(fellows_codes_filled AS BIGINT) AS n FROM a
+UNION ALL SELECT 'fellows', 'dates_unparsed', CAST(fellows_dates_unparsed AS BIGINT) FROM a
+UNION ALL SELECT 'alc', 'sentinel_weeks', CAST(alc_sentinel_weeks AS BIGINT) FROM a
+UNION ALL SELECT 'alc', 'codes_filled', CAST(alc_codes_filled AS BIGINT) FROM a
+UNION ALL SELECT 'employer', 'codes_filled', CAST(employer_codes_filled AS BIGINT) FROM a
+"""
+
+PHONE_CONVERSION_YIELD_SQL = f"""
+SELECT CAST(count(phone_number) AS BIGINT) AS present, CAST(count(phone_std) AS BIGINT) AS standardised,
+       CAST(count(phone_number) - count(phone_std) AS BIGINT) AS lost,
+       CASE WHEN count(phone_number) > 0 THEN count(phone_std) / count(phone_number) END AS yield_ratio
+FROM ({_c.CLEAN_RESPONSES_SQL}) s
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH a AS ({AUDIT_DERIVED_SQL})
+SELECT 'fellows' AS table_name, 'raw' AS stage, CAST(fellows_rows_in AS BIGINT) AS row_count FROM a
+UNION ALL SELECT 'fellows', 'clean', CAST(fellows_clean_rows AS BIGINT) FROM a
+UNION ALL SELECT 'fellows', 'final', CAST(identity_final_rows AS BIGINT) FROM a
+UNION ALL SELECT 'alc', 'raw', CAST(alc_rows_in AS BIGINT) FROM a
+UNION ALL SELECT 'alc', 'clean', CAST(alc_clean_rows AS BIGINT) FROM a
+UNION ALL SELECT 'survey', 'raw', CAST(survey_rows_in AS BIGINT) FROM a
+UNION ALL SELECT 'survey', 'clean', CAST(survey_clean_rows AS BIGINT) FROM a
+UNION ALL SELECT 'employer', 'raw', CAST(employer_rows_in AS BIGINT) FROM a
+UNION ALL SELECT 'employer', 'clean', CAST(employer_distinct_rows AS BIGINT) FROM a
+"""
+
+
+def _issue_candidates_sql() -> str:
+    parts = []
+    for k, (table, rule, n_col, always, template) in enumerate(ISSUE_MESSAGES, start=1):
+        pieces = []
+        for piece in re.split(r"(\{[a-z_]+\})", template):
+            if not piece:
+                continue
+            if piece.startswith("{"):
+                name = piece[1:-1]
+                pieces.append(f"CAST({n_col if name == 'n' else name} AS VARCHAR)")
+            else:
+                pieces.append("'" + piece.replace("'", "''") + "'")
+        msg = " || ".join(pieces)
+        if rule == "phone_yield":
+            msg += (" || CASE WHEN survey_phones_lost > 0 THEN '; ' || CAST(survey_phones_lost AS VARCHAR)"
+                    " || ' could not be recovered (set to null)' ELSE '' END")
+        n_sql = "CAST(NULL AS BIGINT)" if rule == "states_normalised" else f"CAST({n_col} AS BIGINT)"
+        keep = "TRUE" if always else f"{n_col} > 0"
+        parts.append(f"SELECT {k} AS k, '{table}' AS table_name, '{rule}' AS rule, {n_sql} AS n, "
+                     f"{msg} AS message, {keep} AS keep FROM a")
+    return "\nUNION ALL ".join(parts)
+
+
+ISSUE_REPORT_SQL = f"""
+WITH a AS ({AUDIT_DERIVED_SQL}),
+cand AS ({_issue_candidates_sql()})
+SELECT CAST(row_number() OVER (ORDER BY k) AS BIGINT) AS seq, table_name, rule, n, message
+FROM cand WHERE keep
+"""
+
+CHANGE_AUDIT_SQL = f"""
+WITH r AS ({_c.CLEAN_ROSTER_SQL}),
+     l AS ({_c.CLEAN_WEEKLY_LOG_SQL}),
+     s AS ({_c.CLEAN_RESPONSES_SQL}),
+     e AS ({_c.ENGAGEMENTS_DISTINCT_ROWS_SQL})
+SELECT 'fellows' AS table_name, r.src_row, 'state' AS column_name, f.state AS old_value, r.state AS new_value
+FROM r JOIN fellows_cohort f USING (src_row) WHERE f.state IS DISTINCT FROM r.state
+UNION ALL
+SELECT 'fellows', r.src_row, 'alc_code', f.alc_code, r.alc_code
+FROM r JOIN fellows_cohort f USING (src_row) WHERE f.alc_code IS NULL
+UNION ALL
+SELECT 'fellows', r.src_row, 'enrollment_date', f.enrollment_date, strftime(r.enrollment_date, '%Y-%m-%d')
+FROM r JOIN fellows_cohort f USING (src_row)
+UNION ALL
+SELECT 'alc', l.src_row, 'state', a.state, l.state
+FROM l JOIN alc_weekly_log a USING (src_row) WHERE a.state IS DISTINCT FROM l.state
+UNION ALL
+SELECT 'alc', l.src_row, 'alc_code', a.alc_code, l.alc_code
+FROM l JOIN alc_weekly_log a USING (src_row) WHERE a.alc_code IS NULL
+UNION ALL
+SELECT 'survey', src_row, 'phone_std', phone_number, phone_std FROM s
+UNION ALL
+SELECT 'employer', src_row, 'alc_code', alc_code, 'UNKNOWN' FROM e WHERE alc_code IS NULL
+"""
+
+IDENTITY_REMOVALS_SQL = f"""
+WITH j AS ({_c.ROSTER_CONTACT_JOIN_SQL}),
+     ae AS ({_c.AFTER_EMAIL_PASS_SQL}),
+     ef AS (SELECT email, min(src_row) AS first_pos, arg_min_null(fellow_id, src_row) AS matched FROM j GROUP BY email),
+     pf AS (SELECT phone_std, min(src_row) AS first_pos, arg_min_null(fellow_id, src_row) AS matched FROM ae
+            WHERE phone_std IS NOT NULL GROUP BY phone_std)
+SELECT j.fellow_id, j.src_row, 'email' AS pass, ef.matched AS matched_fellow_id, j.email IS NULL AS null_email
+FROM j JOIN ef ON j.email IS NOT DISTINCT FROM ef.email WHERE j.src_row > ef.first_pos
+UNION ALL
+SELECT ae.fellow_id, ae.src_row, 'phone', pf.matched, FALSE
+FROM ae JOIN pf ON ae.phone_std = pf.phone_std WHERE ae.src_row > pf.first_pos
+"""
+
+DUPLICATE_SURVIVOR_MAP_SQL = f"""
+WITH full_first AS (
+  SELECT src_row, fellow_id,
+         min(src_row) OVER (PARTITION BY {_c.ROSTER_COLUMNS_SQL}) AS survivor_src_row FROM fellows_cohort),
+     rd AS ({_c.ROSTER_DISTINCT_ROWS_SQL}),
+     id_first AS (SELECT src_row, fellow_id, min(src_row) OVER (PARTITION BY fellow_id) AS survivor_src_row FROM rd)
+SELECT src_row, fellow_id, 'full_row' AS reason, survivor_src_row FROM full_first WHERE src_row > survivor_src_row
+UNION ALL
+SELECT src_row, fellow_id, 'fellow_id', survivor_src_row FROM id_first WHERE src_row > survivor_src_row
+"""
+
+REMOVED_ROWS_AUDIT_SQL = f"""
+WITH ident AS ({IDENTITY_REMOVALS_SQL}),
+     dsm AS ({DUPLICATE_SURVIVOR_MAP_SQL}),
+     ld AS ({_c.CENTRE_LOG_DISTINCT_ROWS_SQL}),
+     lf AS (SELECT src_row, min(src_row) OVER (PARTITION BY alc_code, state, week_number, sessions_held,
+                                                fellows_present, facilitator_note) AS f FROM alc_weekly_log),
+     sf AS (SELECT DISTINCT src_row FROM (
+              SELECT src_row, min(src_row) OVER (PARTITION BY fellow_id, week) AS f FROM reflection_survey) x
+            WHERE src_row > f),
+     ef AS (SELECT src_row, min(src_row) OVER (PARTITION BY engagement_id, employer_id, employer_name, sector,
+                                                alc_code, engagement_type, fellows_engaged, engagement_date) AS f
+            FROM employer_engagement)
+SELECT 'fellows' AS table_name, src_row, reason AS rule FROM dsm
+UNION ALL SELECT 'fellows', src_row, pass FROM ident
+UNION ALL SELECT 'alc', src_row, 'full_row' FROM lf WHERE src_row > f
+UNION ALL SELECT 'alc', src_row, 'sentinel_week' FROM ld WHERE week_number = 99
+UNION ALL SELECT 'survey', src_row, 'fellow_week' FROM sf
+UNION ALL SELECT 'employer', src_row, 'full_row' FROM ef WHERE src_row > f
+"""

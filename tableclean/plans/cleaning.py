@@ -31,9 +31,15 @@ def fill_codes(df: DataFrame, column: str = "alc_code") -> DataFrame:
     return fill_missing(df, {column: UNKNOWN_CODE})
 
 
-def parse_enrollment(df: DataFrame, column: str = "enrollment_date") -> DataFrame:
-    """Replace the text date with a date parsed in the column's single format."""
-    return df.withColumn(column, parse_date_column(df, column))
+def parse_enrollment(df: DataFrame, column: str = "enrollment_date",
+                     source: DataFrame | None = None) -> DataFrame:
+    """Replace the text date with a date parsed in the column's single format.
+
+    The format is chosen from ``source`` (default ``df``): the raw table gives
+    the same first value as any later stage, since the first non-null row is
+    never removed, and is cheaper to scan.
+    """
+    return df.withColumn(column, parse_date_column(df, column, source=source))
 
 
 def clean_roster_df(raw: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def clean_roster_df(raw: DataFrame) -> DataFrame:
     out = dedup_rows(raw)
     out = normalise_state(out)
     out = fill_codes(out)
-    out = parse_enrollment(out)
+    out = parse_enrollment(out, source=raw)
     return dedup_keep_first(out, ["fellow_id"])
 
 
@@ -75,7 +81,8 @@ class CleaningStages:
                  engagements_raw: DataFrame, email_nulls: str = identity.EMAIL_NULLS_EQUAL):
         self.roster_raw = roster_raw
         self.roster_distinct = dedup_rows(roster_raw)
-        self.roster_normalised = parse_enrollment(fill_codes(normalise_state(self.roster_distinct)))
+        self.roster_normalised = parse_enrollment(fill_codes(normalise_state(self.roster_distinct)),
+                                                  source=roster_raw)
         self.roster_clean = dedup_keep_first(self.roster_normalised, ["fellow_id"])
 
         self.log_raw = log_raw

@@ -65,7 +65,7 @@ def approx_duplicate_share(spark: SparkSession, base_dir: str, sample_keys: int
     counted exactly, and the shuffle stays bounded however large the table.
     """
     s = tables.survey(spark, base_dir).select("fellow_id", "week")
-    rows_in = s.agg(F.count(F.lit(1))).scalar()
+    rows_in = F.lit(s.count())
     rate = F.least(F.lit(1.0), F.lit(float(sample_keys)) / rows_in)
     bucket = F.xxhash64("fellow_id", "week").bitwiseAND(F.lit(0x7FFFFFFFFFFF)) / F.lit(float(0x7FFFFFFFFFFF + 1))
     sample = s.where(bucket < rate).groupBy("fellow_id", "week").agg(F.count(F.lit(1)).alias("n"))

@@ -85,3 +85,18 @@ def export_clean_responses(spark: SparkSession, base_dir: str, output_dir: str)
 def export_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned survey exported to a fresh folder under the shared folder and read back."""
     return export_clean_responses(spark, base_dir, join_path(scratch_path(spark, "export"), "survey_clean"))
+
+
+# Plain-SQL statement of the column check, over the raw tables as views.
+REQUIRE_COLUMNS_SQL = """
+WITH req(table_name, column_name) AS (VALUES
+  ('fellows_cohort', 'fellow_id'), ('fellows_cohort', 'state'), ('fellows_cohort', 'alc_code'),
+  ('fellows_cohort', 'cohort_number'), ('fellows_cohort', 'track'), ('fellows_cohort', 'enrollment_date'),
+  ('fellows_cohort', 'completion_status'), ('fellows_cohort', 'certification_status'),
+  ('reflection_survey', 'fellow_id'), ('reflection_survey', 'week'), ('reflection_survey', 'phone_number'),
+  ('reflection_survey', 'email'))
+SELECT req.table_name, req.column_name,
+       EXISTS (SELECT 1 FROM information_schema.columns c
+               WHERE c.table_name = req.table_name AND c.column_name = req.column_name) AS present
+FROM req
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tableclean.functions.dates import chosen_format_index, try_parse_date, DATE_FORMATS
+from tableclean.functions.dates import parse_date_column
 from tableclean.functions.phone import standardize_phone
 from tableclean.operators.dedup import first_per_key
 from tableclean.plans.cleaning import fill_codes, normalise_state
@@ -102,12 +102,7 @@ def merge_roster_batch(spark: SparkSession, target: str, batch: DataFrame, batch
 def read_roster(spark: SparkSession, target: str) -> DataFrame:
     """The merged roster with enrolment dates parsed in the column's single format."""
     df = read_cleaned(spark, target)
-    idx = chosen_format_index(df, "enrollment_date")
-    attempts = [try_parse_date("enrollment_date", f) for f in DATE_FORMATS]
-    parsed = F.coalesce(*attempts)
-    for i in reversed(range(len(DATE_FORMATS))):
-        parsed = F.when(idx == i, attempts[i]).otherwise(parsed)
-    return df.withColumn("enrollment_date", parsed)
+    return df.withColumn("enrollment_date", parse_date_column(df, "enrollment_date"))
 
 
 def merge_in_ranges(spark: SparkSession, source: DataFrame, target: str, bounds: Sequence[int],

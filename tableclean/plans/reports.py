@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tableclean.functions.text import strip_space
 from tableclean.operators.graph import connected_components
 from tableclean.plans.cleaning import CleaningStages
-from tableclean.plans.audit import identity_removals_df, removed_rows_audit_df
+from tableclean.plans.audit import IDENTITY_REMOVALS_SQL, identity_removals_df, removed_rows_audit_df
+from tableclean.plans.cleaning import (CLEAN_ENGAGEMENTS_SQL, CLEAN_RESPONSES_SQL, CLEAN_ROSTER_SQL,
+                                       CLEAN_WEEKLY_LOG_SQL, DEDUP_IDENTITIES_SQL)
+from tableclean.plans.sqltext import strip_sql
 from tableclean.sources import tables
 
 
@@ -277,3 +280,161 @@ def sample_removed_rows_df(removed: DataFrame, per_group: int = 50, seed: int =
 def sample_removed_rows(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFrame:
     """A seeded sample of at most 50 removed rows per cleaning rule, for manual review."""
     return sample_removed_rows_df(removed_rows_audit_df(CleaningStages.from_dir(spark, base_dir)), seed=seed)
+
+
+# ---------------------------------------------------------------------------
+# Plain-SQL statements of the report results, over the raw tables as views.
+# ---------------------------------------------------------------------------
+
+ORPHAN_RESPONSES_SQL = """
+SELECT fellow_id, count(*) AS n_rows, count(DISTINCT week) AS n_weeks,
+       min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
+FROM reflection_survey
+WHERE fellow_id IS NOT NULL
+  AND fellow_id NOT IN (SELECT fellow_id FROM fellows_cohort WHERE fellow_id IS NOT NULL)
+GROUP BY fellow_id
+"""
+
+HOT_FELLOW_IDS_SQL = """
+WITH c AS (SELECT fellow_id, count(*) AS n_rows FROM reflection_survey GROUP BY fellow_id)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, fellow_id ASC NULLS LAST) AS BIGINT) AS rank,
+       fellow_id, n_rows, n_rows / (SELECT count(*) FROM reflection_survey) AS share
+FROM c ORDER BY rank LIMIT 10
+"""
+
+EMAIL_CASE_VARIANTS_SQL = f"""
+WITH r AS (SELECT lower({strip_sql('email')}) AS email_norm, email, fellow_id
+           FROM reflection_survey WHERE email IS NOT NULL)
+SELECT email_norm, list_sort(list(DISTINCT email)) AS variants, count(DISTINCT fellow_id) AS n_fellows,
+       count(*) AS n_rows
+FROM r GROUP BY email_norm HAVING count(DISTINCT email) >= 2
+"""
+
+
+def _column_profile_sql(table: str, columns: list[str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+             f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values FROM {table}"
+             for c in columns]
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join([
+    _column_profile_sql("fellows_cohort", ["fellow_id", "full_name", "state", "alc_code", "cohort_number", "track",
+                                           "enrollment_date", "completion_status", "certification_status",
+                                           "src_row"]),
+    _column_profile_sql("alc_weekly_log", ["alc_code", "state", "week_number", "sessions_held", "fellows_present",
+                                           "facilitator_note", "src_row"]),
+    _column_profile_sql("reflection_survey", ["fellow_id", "week", "phone_number", "email", "submitted_at",
+                                              "rating", "reflection", "src_row"]),
+    _column_profile_sql("employer_engagement", ["engagement_id", "employer_id", "employer_name", "sector",
+                                                "alc_code", "engagement_type", "fellows_engaged",
+                                                "engagement_date", "src_row"]),
+])
+
+_ROSTER_VALUE_COLUMNS = ["full_name", "state", "alc_code", "cohort_number", "track", "enrollment_date",
+                         "completion_status", "certification_status"]
+
+ROSTER_CONFLICTING_DUPLICATES_SQL = """
+WITH r AS (SELECT * FROM fellows_cohort WHERE fellow_id IS NOT NULL),
+cells AS (""" + "\n  UNION ALL ".join(
+    f"SELECT DISTINCT fellow_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM r"
+    for c in _ROSTER_VALUE_COLUMNS) + """),
+diff AS (SELECT fellow_id, list_sort(list(column_name)) AS differing_columns FROM (
+           SELECT fellow_id, column_name FROM cells GROUP BY fellow_id, column_name HAVING count(*) > 1) x
+         GROUP BY fellow_id)
+SELECT g.fellow_id, g.n_rows, diff.differing_columns, g.first_src_row
+FROM (SELECT fellow_id, count(*) AS n_rows, min(src_row) AS first_src_row FROM r GROUP BY fellow_id) g
+JOIN diff USING (fellow_id)
+"""
+
+SHARED_PHONES_REPORT_SQL = f"""
+SELECT phone_std, count(DISTINCT fellow_id) AS n_fellows, list_sort(list(DISTINCT fellow_id)) AS fellow_ids,
+       count(*) AS n_responses
+FROM ({CLEAN_RESPONSES_SQL}) s WHERE phone_std IS NOT NULL AND fellow_id IS NOT NULL
+GROUP BY phone_std HAVING count(DISTINCT fellow_id) >= 2
+"""
+
+SHARED_EMAILS_REPORT_SQL = f"""
+SELECT email, count(DISTINCT fellow_id) AS n_fellows, list_sort(list(DISTINCT fellow_id)) AS fellow_ids,
+       count(*) AS n_responses
+FROM ({CLEAN_RESPONSES_SQL}) s WHERE email IS NOT NULL AND fellow_id IS NOT NULL
+GROUP BY email HAVING count(DISTINCT fellow_id) >= 2
+"""
+
+TOP_SHARED_PHONES_SQL = f"""
+WITH c AS (SELECT phone_std, count(DISTINCT fellow_id) AS n_fellows FROM ({CLEAN_RESPONSES_SQL}) s
+           WHERE phone_std IS NOT NULL AND fellow_id IS NOT NULL GROUP BY phone_std)
+SELECT CAST(row_number() OVER (ORDER BY n_fellows DESC, phone_std) AS BIGINT) AS rank, phone_std, n_fellows
+FROM c ORDER BY rank LIMIT 20
+"""
+
+CENTRE_ATTENDANCE_BY_WEEK_SQL = f"""
+SELECT alc_code, week_number, count(*) AS reports, CAST(sum(sessions_held) AS BIGINT) AS sessions,
+       CAST(sum(fellows_present) AS BIGINT) AS present
+FROM ({CLEAN_WEEKLY_LOG_SQL}) l GROUP BY alc_code, week_number
+"""
+
+ENGAGEMENTS_BY_CENTRE_SQL = f"""
+SELECT alc_code, count(*) AS engagements, count(DISTINCT employer_id) AS employers,
+       CAST(sum(fellows_engaged) AS BIGINT) AS fellows_engaged,
+       CAST(sum(CASE WHEN engagement_type = 'Job Placement' THEN 1 ELSE 0 END) AS BIGINT) AS placements
+FROM ({CLEAN_ENGAGEMENTS_SQL}) e GROUP BY alc_code
+"""
+
+CENTRE_CODE_COVERAGE_SQL = f"""
+WITH u AS (SELECT alc_code, 1 AS r, 0 AS l, 0 AS e FROM ({CLEAN_ROSTER_SQL}) a
+           UNION ALL SELECT alc_code, 0, 1, 0 FROM ({CLEAN_WEEKLY_LOG_SQL}) b
+           UNION ALL SELECT alc_code, 0, 0, 1 FROM ({CLEAN_ENGAGEMENTS_SQL}) c)
+SELECT alc_code, max(r) = 1 AS in_roster, max(l) = 1 AS in_log, max(e) = 1 AS in_employer,
+       CAST(sum(r) AS BIGINT) AS roster_fellows
+FROM u GROUP BY alc_code
+"""
+
+COHORT_COMPLETION_SUMMARY_SQL = f"""
+SELECT cohort_number, track, count(*) AS fellows,
+       CAST(sum(CASE WHEN completion_status = 'Completed' THEN 1 ELSE 0 END) AS BIGINT) AS completed,
+       CAST(sum(CASE WHEN certification_status = 'Certified' THEN 1 ELSE 0 END) AS BIGINT) AS certified,
+       CAST(sum(CASE WHEN completion_status IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unknown_status
+FROM ({DEDUP_IDENTITIES_SQL}) f GROUP BY cohort_number, track
+"""
+
+RESPONSES_PER_FELLOW_SQL = f"""
+WITH per AS (SELECT fellow_id, count(DISTINCT week) AS weeks_answered, min(week) AS first_week,
+                    max(week) AS last_week, avg(rating) AS mean_rating
+             FROM ({CLEAN_RESPONSES_SQL}) s WHERE week BETWEEN 1 AND 16 GROUP BY fellow_id)
+SELECT f.fellow_id, coalesce(per.weeks_answered, 0) AS weeks_answered, per.first_week, per.last_week,
+       per.mean_rating
+FROM ({DEDUP_IDENTITIES_SQL}) f LEFT JOIN per ON f.fellow_id IS NOT DISTINCT FROM per.fellow_id
+"""
+
+WEEKLY_RESPONSE_RATE_SQL = f"""
+WITH f AS (SELECT fellow_id, cohort_number FROM ({DEDUP_IDENTITIES_SQL}) d WHERE cohort_number IS NOT NULL),
+     roster AS (SELECT cohort_number, count(*) AS roster FROM f GROUP BY cohort_number),
+     grid AS (SELECT cohort_number, roster, CAST(w AS BIGINT) AS week FROM roster, range(1, 17) t(w)),
+     ans AS (SELECT DISTINCT fellow_id, week FROM ({CLEAN_RESPONSES_SQL}) s WHERE week BETWEEN 1 AND 16),
+     hits AS (SELECT f.cohort_number, ans.week, count(*) AS responded
+              FROM f JOIN ans ON f.fellow_id IS NOT DISTINCT FROM ans.fellow_id GROUP BY 1, 2)
+SELECT g.cohort_number, g.week, g.roster, CAST(coalesce(h.responded, 0) AS BIGINT) AS responded,
+       coalesce(h.responded, 0) / g.roster AS rate
+FROM grid g LEFT JOIN hits h ON g.cohort_number = h.cohort_number AND g.week = h.week
+"""
+
+FELLOWS_WITHOUT_CONTACT_SQL = f"""
+WITH c AS (SELECT fellow_id, count(*) AS n FROM ({CLEAN_RESPONSES_SQL}) s GROUP BY fellow_id)
+SELECT f.fellow_id, f.src_row, CASE WHEN c.n IS NULL THEN 'no_response' ELSE 'no_valid_phone' END AS reason,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS responses
+FROM ({DEDUP_IDENTITIES_SQL}) f LEFT JOIN c ON f.fellow_id IS NOT DISTINCT FROM c.fellow_id
+WHERE f.phone_std IS NULL
+"""
+
+RESPONSES_REMAP_TO_SURVIVOR_SQL = f"""
+WITH rem AS ({IDENTITY_REMOVALS_SQL}),
+     kept AS ({DEDUP_IDENTITIES_SQL}),
+     hop AS (SELECT r1.fellow_id AS from_id, coalesce(r2.matched_fellow_id, r1.matched_fellow_id) AS to_id
+             FROM rem r1 LEFT JOIN rem r2 ON r1.matched_fellow_id IS NOT DISTINCT FROM r2.fellow_id)
+SELECT s.src_row, s.fellow_id, s.week,
+       CASE WHEN k.src_row IS NOT NULL THEN s.fellow_id ELSE hop.to_id END AS surviving_fellow_id
+FROM ({CLEAN_RESPONSES_SQL}) s
+LEFT JOIN kept k ON s.fellow_id IS NOT DISTINCT FROM k.fellow_id
+LEFT JOIN hop ON s.fellow_id IS NOT DISTINCT FROM hop.from_id
+"""

@@ -150,7 +150,7 @@ QUALIFY phone_std IS NULL OR row_number() OVER (PARTITION BY phone_std ORDER BY
 """
 
 FIRST_RESPONSE_PER_WEEK_SQL = """
-SELECT fellow_id, week, min(src_row) AS src_row, min_by(submitted_at, src_row) AS submitted_at,
+SELECT fellow_id, week, min(src_row) AS src_row, arg_min_null(submitted_at, src_row) AS submitted_at,
        count(*) AS copies
 FROM reflection_survey GROUP BY fellow_id, week
 """
