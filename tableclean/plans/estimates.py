@@ -1,8 +1,10 @@
 """Cheap estimates for every load: distinct counts, skew quantiles, heavy hitters, duplicate share.
 
-Each estimate is one pass with a bounded-memory aggregate (HyperLogLog++
-sketches, approximate percentiles) or a pre-aggregated ``groupBy``, so it can
-run on every load of the raw tables.
+Each estimate is one pass with a bounded-memory aggregate or a pre-aggregated
+``groupBy``, so it can run on every load of the raw tables.  Distinct counts
+use HyperLogLog sketches (``hll_sketch_agg``): each task builds a sketch of a
+fixed size, sketches merge in one small final step, and the error depends only
+on the sketch size (about 1.04 / sqrt(2^lg_k) relative), not on skew.
 """
 
 from __future__ import annotations
@@ -15,21 +17,25 @@ from tableclean.plans.cleaning import CleaningStages
 from tableclean.sources import tables
 
 
-def approx_distinct_emails(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def _distinct_estimate(c, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_distinct_emails(spark: SparkSession, base_dir: str, lg_k: int = 16) -> DataFrame:
     """Estimated distinct survey emails, verbatim and after trimming and lower-casing."""
     s = tables.survey(spark, base_dir).where(F.col("email").isNotNull())
-    return s.agg(F.approx_count_distinct("email", rsd).alias("emails_verbatim_est"),
-                 F.approx_count_distinct(F.lower(strip_space("email")), rsd).alias("emails_normalised_est"))
+    return s.agg(_distinct_estimate(F.col("email"), lg_k).alias("emails_verbatim_est"),
+                 _distinct_estimate(F.lower(strip_space("email")), lg_k).alias("emails_normalised_est"))
 
 
-def approx_distinct_fellows_by_state(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_fellows_by_state(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct survey respondents per normalised roster state."""
     st = CleaningStages.from_dir(spark, base_dir)
     roster = st.roster_clean.where(F.col("fellow_id").isNotNull()).select("fellow_id", "state")
     # One row per answering id (pre-aggregated per task), so a hot id costs nothing extra.
     answering = tables.survey(spark, base_dir).where(F.col("fellow_id").isNotNull()).select("fellow_id").distinct()
     joined = answering.join(roster, "fellow_id")
-    return joined.groupBy("state").agg(F.approx_count_distinct("fellow_id", rsd).alias("respondents_est"))
+    return joined.groupBy("state").agg(_distinct_estimate(F.col("fellow_id"), lg_k).alias("respondents_est"))
 
 
 def approx_response_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 100000) -> DataFrame:
@@ -55,20 +61,16 @@ def approx_heavy_phones(spark: SparkSession, base_dir: str, share: float = 0.001
     return counts.where(F.col("count_est") > total * F.lit(share))
 
 
-def approx_duplicate_share(spark: SparkSession, base_dir: str, sample_keys: int = 2_000_000) -> DataFrame:
+def approx_duplicate_share(spark: SparkSession, base_dir: str, lg_k: int = 18) -> DataFrame:
     """Exact raw row count and the estimated share of rows repeating an earlier fellow-week.
 
-    Keys (fellow, week) are sampled by a hash of the key, so every row of a
-    sampled key is kept and the sample's surplus (rows minus keys) scaled by
-    the sampling rate estimates the surplus without bias.  The rate is chosen
-    so that about ``sample_keys`` keys are kept: tables with fewer rows are
-    counted exactly, and the shuffle stays bounded however large the table.
+    The share is (rows - distinct keys) / rows with the distinct (fellow, week)
+    keys estimated by a sketch of their 64-bit hash; the error of the share is
+    at most the sketch's relative error (about 0.2% at lg_k = 18), however the
+    repeats are spread over keys.
     """
-    s = tables.survey(spark, base_dir).select("fellow_id", "week")
-    rows_in = F.lit(s.count())
-    rate = F.least(F.lit(1.0), F.lit(float(sample_keys)) / rows_in)
-    bucket = F.xxhash64("fellow_id", "week").bitwiseAND(F.lit(0x7FFFFFFFFFFF)) / F.lit(float(0x7FFFFFFFFFFF + 1))
-    sample = s.where(bucket < rate).groupBy("fellow_id", "week").agg(F.count(F.lit(1)).alias("n"))
-    est = sample.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("surplus"))
-    return est.select(rows_in.alias("rows_in"),
-                      F.least(F.lit(1.0), F.col("surplus") / rate / rows_in).cast("double").alias("share_est"))
+    s = tables.survey(spark, base_dir)
+    agg = s.agg(F.count(F.lit(1)).alias("rows_in"),
+                _distinct_estimate(F.xxhash64("fellow_id", "week"), lg_k).alias("__keys"))
+    return agg.select("rows_in", F.greatest(F.lit(0.0), 1.0 - F.col("__keys") / F.col("rows_in"))
+                      .cast("double").alias("share_est"))
