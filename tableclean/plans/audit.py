@@ -17,7 +17,7 @@ from tableclean.functions.dates import parse_date_column
 from tableclean.operators.dedup import attach_first_position, data_columns
 from tableclean.operators.identity import identity_removals as _identity_removals
 from tableclean.plans import cleaning as _c
-from tableclean.plans.cleaning import SENTINEL_WEEK, CleaningStages
+from tableclean.plans.cleaning import OLD_PREFIX, SENTINEL_WEEK, CleaningStages
 from tableclean.plans.sqltext import column_date_sql as _date_sql
 
 _LONG = "table_name string, rule string, n bigint"
@@ -197,6 +197,22 @@ def issue_report_df(st: CleaningStages) -> DataFrame:
     return issue_report_from_summary(audit_summary(st))
 
 
+def render_issues(summary) -> list[str]:
+    """The findings' messages, in order, from a collected audit summary row."""
+    values = summary.asDict()
+    values["survey_phones_lost"] = values["survey_phones_present"] - values["survey_phones_standardised"]
+    out = []
+    for table, rule, n_col, always, template in ISSUE_MESSAGES:
+        n = values[n_col] if n_col else None
+        if not always and not n:
+            continue
+        msg = template.format(n=n, **values)
+        if rule == "phone_yield" and values["survey_phones_lost"] > 0:
+            msg += PHONE_LOST_SUFFIX.format(**values)
+        out.append(msg)
+    return out
+
+
 def issue_report_from_summary(w: DataFrame) -> DataFrame:
     """The ordered findings built from a one-row audit summary (see ``audit_summary``)."""
     items = []
@@ -225,19 +241,17 @@ def change_audit_df(st: CleaningStages) -> DataFrame:
                   .where("c.listed")
                   .select("table_name", "src_row", "c.column_name", "c.old_value", "c.new_value"))
 
-    raw_r = st.roster_raw.select("src_row", F.col("state").alias("r_state"), F.col("alc_code").alias("r_code"),
-                                 F.col("enrollment_date").alias("r_date"))
-    fellows = st.roster_clean.select("src_row", "state", "alc_code", "enrollment_date").join(raw_r, "src_row")
-    f_rows = rows(fellows, "fellows", [
-        ("state", F.col("r_state"), F.col("state"), ~F.col("r_state").eqNullSafe(F.col("state"))),
-        ("alc_code", F.col("r_code"), F.col("alc_code"), F.col("r_code").isNull()),
-        ("enrollment_date", F.col("r_date"), F.date_format("enrollment_date", "yyyy-MM-dd"), F.lit(True)),
+    def old(c: str) -> Column:
+        return F.col(f"{OLD_PREFIX}{c}")
+
+    f_rows = rows(st.roster_clean_tracked, "fellows", [
+        ("state", old("state"), F.col("state"), ~old("state").eqNullSafe(F.col("state"))),
+        ("alc_code", old("alc_code"), F.col("alc_code"), old("alc_code").isNull()),
+        ("enrollment_date", old("enrollment_date"), F.date_format("enrollment_date", "yyyy-MM-dd"), F.lit(True)),
     ])
-    raw_l = st.log_raw.select("src_row", F.col("state").alias("r_state"), F.col("alc_code").alias("r_code"))
-    log = st.log_clean.select("src_row", "state", "alc_code").join(raw_l, "src_row")
-    l_rows = rows(log, "alc", [
-        ("state", F.col("r_state"), F.col("state"), ~F.col("r_state").eqNullSafe(F.col("state"))),
-        ("alc_code", F.col("r_code"), F.col("alc_code"), F.col("r_code").isNull()),
+    l_rows = rows(st.log_clean_tracked, "alc", [
+        ("state", old("state"), F.col("state"), ~old("state").eqNullSafe(F.col("state"))),
+        ("alc_code", old("alc_code"), F.col("alc_code"), old("alc_code").isNull()),
     ])
     s_rows = rows(st.survey_clean, "survey", [
         ("phone_std", F.col("phone_number"), F.col("phone_std"), F.lit(True))])

@@ -70,6 +70,17 @@ def clean_engagements_df(raw: DataFrame) -> DataFrame:
     return fill_codes(dedup_rows(raw))
 
 
+OLD_PREFIX = "__old_"
+
+
+def _track(df: DataFrame, cols: list[str]) -> DataFrame:
+    return df.withColumns({f"{OLD_PREFIX}{c}": F.col(c) for c in cols})
+
+
+def _untrack(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(OLD_PREFIX)])
+
+
 class CleaningStages:
     """Every intermediate table of one cleaning run, built lazily from the four raw tables.
 
@@ -79,16 +90,21 @@ class CleaningStages:
 
     def __init__(self, roster_raw: DataFrame, log_raw: DataFrame, survey_raw: DataFrame,
                  engagements_raw: DataFrame, email_nulls: str = identity.EMAIL_NULLS_EQUAL):
+        # Original values of the cells the cleaning rewrites ride along in
+        # ``OLD_PREFIX`` columns, so the change audit needs no join back to the
+        # raw rows; column pruning drops them wherever they are not read.
         self.roster_raw = roster_raw
         self.roster_distinct = dedup_rows(roster_raw)
-        self.roster_normalised = parse_enrollment(fill_codes(normalise_state(self.roster_distinct)),
-                                                  source=roster_raw)
-        self.roster_clean = dedup_keep_first(self.roster_normalised, ["fellow_id"])
+        tracked = _track(self.roster_distinct, ["state", "alc_code", "enrollment_date"])
+        self.roster_normalised = parse_enrollment(fill_codes(normalise_state(tracked)), source=roster_raw)
+        self.roster_clean_tracked = dedup_keep_first(self.roster_normalised, ["fellow_id"])
+        self.roster_clean = _untrack(self.roster_clean_tracked)
 
         self.log_raw = log_raw
         self.log_distinct = dedup_rows(log_raw)
         self.log_kept = drop_sentinel(self.log_distinct, "week_number", [SENTINEL_WEEK])
-        self.log_clean = normalise_state(fill_codes(self.log_kept))
+        self.log_clean_tracked = normalise_state(fill_codes(_track(self.log_kept, ["state", "alc_code"])))
+        self.log_clean = _untrack(self.log_clean_tracked)
 
         self.survey_raw = survey_raw
         self.survey_clean = clean_responses_df(survey_raw)
@@ -103,6 +119,24 @@ class CleaningStages:
         self.after_email = identity.email_pass(self.joined, email_nulls=email_nulls)
         self.final = identity.phone_pass(self.after_email)
 
+    def _shared(self) -> list[DataFrame]:
+        return [self.roster_distinct, self.roster_clean, self.joined, self.after_email, self.final,
+                self.log_distinct, self.survey_clean, self.engagements_distinct]
+
+    def persist(self) -> "CleaningStages":
+        """Keep the stages that several outputs and audits read (memory, spilling to disk).
+
+        A lost cached block is recomputed from its lineage, so this only saves
+        work; call ``unpersist`` when the run is done.
+        """
+        for df in self._shared():
+            df.persist()
+        return self
+
+    def unpersist(self) -> None:
+        for df in self._shared():
+            df.unpersist()
+
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, **kw) -> "CleaningStages":
         return cls(tables.roster(spark, base_dir), tables.centre_log(spark, base_dir),
