@@ -34,42 +34,49 @@ def _rows(df: DataFrame, table: str, aggs: dict[str, Column]) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "rule", "n"))
 
 
-def stage_counts(st: CleaningStages) -> DataFrame:
-    """Every count the audit reports, as long rows (table_name, rule, n).
+# Count groups: each is one aggregate over one stage.  Reports ask only for the
+# groups they read, so e.g. duplicate counts never run the identity passes.
+ALL_GROUPS = ("fellows_raw", "fellows_distinct", "fellows_clean", "alc_raw", "alc_distinct", "survey_raw",
+              "survey_clean", "employer_raw", "employer_distinct", "identity")
+
+
+def stage_counts(st: CleaningStages, groups=ALL_GROUPS) -> DataFrame:
+    """Counts of the requested groups, as long rows (table_name, rule, n).
 
     Rules: ``rows_in``, ``distinct_rows``, ``codes_filled``, ``dates_unparsed``,
     ``clean_rows`` (fellows); ``rows_in``, ``distinct_rows``, ``sentinel_weeks``,
     ``codes_filled`` (alc); ``rows_in``, ``clean_rows``, ``phones_present``,
     ``phones_standardised`` (survey); ``rows_in``, ``distinct_rows``,
-    ``codes_filled`` (employer); ``rows_before``, ``after_email``,
-    ``email_null_removed``, ``final_rows`` (identity).
+    ``codes_filled`` (employer); ``after_email``, ``email_null_kept``,
+    ``email_null_in``, ``final_rows`` (identity).
     """
-    week99 = F.col("week_number").try_cast("double") == float(SENTINEL_WEEK)
-    parts = [
-        _rows(st.roster_raw, "fellows", {"rows_in": F.count(F.lit(1))}),
-        _rows(st.roster_distinct, "fellows",
-              {"distinct_rows": F.count(F.lit(1)),
-               "codes_filled": _count_if(F.col("alc_code").isNull()),
-               "dates_unparsed": _count_if(parse_date_column(st.roster_distinct, "enrollment_date",
-                                                             source=st.roster_raw).isNull())}),
-        _rows(st.roster_clean, "fellows", {"clean_rows": F.count(F.lit(1))}),
-        _rows(st.log_raw, "alc", {"rows_in": F.count(F.lit(1))}),
-        _rows(st.log_distinct, "alc", {"distinct_rows": F.count(F.lit(1)),
-                                       "sentinel_weeks": _count_if(F.coalesce(week99, F.lit(False))),
-                                       "codes_filled": _count_if(F.col("alc_code").isNull()
-                                                                 & ~F.coalesce(week99, F.lit(False)))}),
-        _rows(st.survey_raw, "survey", {"rows_in": F.count(F.lit(1))}),
-        _rows(st.survey_clean, "survey", {"clean_rows": F.count(F.lit(1)),
-                                          "phones_present": F.count("phone_number"),
-                                          "phones_standardised": F.count("phone_std")}),
-        _rows(st.engagements_raw, "employer", {"rows_in": F.count(F.lit(1))}),
-        _rows(st.engagements_distinct, "employer", {"distinct_rows": F.count(F.lit(1)),
-                                                    "codes_filled": _count_if(F.col("alc_code").isNull())}),
-        _rows(st.after_email, "identity", {"after_email": F.count(F.lit(1)),
-                                           "email_null_kept": _count_if(F.col("email").isNull())}),
-        _rows(st.joined, "identity", {"email_null_in": _count_if(F.col("email").isNull())}),
-        _rows(st.final, "identity", {"final_rows": F.count(F.lit(1))}),
-    ]
+    week99 = F.coalesce(F.col("week_number").try_cast("double") == float(SENTINEL_WEEK), F.lit(False))
+    one = F.count(F.lit(1))
+    builders = {
+        "fellows_raw": lambda: [_rows(st.roster_raw, "fellows", {"rows_in": one})],
+        "fellows_distinct": lambda: [_rows(st.roster_distinct, "fellows", {
+            "distinct_rows": one, "codes_filled": _count_if(F.col("alc_code").isNull()),
+            "dates_unparsed": _count_if(parse_date_column(st.roster_distinct, "enrollment_date",
+                                                          source=st.roster_raw).isNull())})],
+        "fellows_clean": lambda: [_rows(st.roster_clean, "fellows", {"clean_rows": one})],
+        "alc_raw": lambda: [_rows(st.log_raw, "alc", {"rows_in": one})],
+        "alc_distinct": lambda: [_rows(st.log_distinct, "alc", {
+            "distinct_rows": one, "sentinel_weeks": _count_if(week99),
+            "codes_filled": _count_if(F.col("alc_code").isNull() & ~week99)})],
+        "survey_raw": lambda: [_rows(st.survey_raw, "survey", {"rows_in": one})],
+        "survey_clean": lambda: [_rows(st.survey_clean, "survey", {
+            "clean_rows": one, "phones_present": F.count("phone_number"),
+            "phones_standardised": F.count("phone_std")})],
+        "employer_raw": lambda: [_rows(st.engagements_raw, "employer", {"rows_in": one})],
+        "employer_distinct": lambda: [_rows(st.engagements_distinct, "employer", {
+            "distinct_rows": one, "codes_filled": _count_if(F.col("alc_code").isNull())})],
+        "identity": lambda: [
+            _rows(st.after_email, "identity", {"after_email": one,
+                                               "email_null_kept": _count_if(F.col("email").isNull())}),
+            _rows(st.joined, "identity", {"email_null_in": _count_if(F.col("email").isNull())}),
+            _rows(st.final, "identity", {"final_rows": one})],
+    }
+    parts = [p for g in groups for p in builders[g]()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -106,14 +113,14 @@ def _derived(w: DataFrame) -> DataFrame:
     )
 
 
-def audit_summary(st: CleaningStages) -> DataFrame:
-    """One row holding every count of the run, named ``<table>_<rule>``."""
-    return _derived(_wide(stage_counts(st)))
+def audit_summary(st: CleaningStages, groups=ALL_GROUPS) -> DataFrame:
+    """One row holding the counts of ``groups``, named ``<table>_<rule>`` (others null)."""
+    return _derived(_wide(stage_counts(st, groups)))
 
 
 def duplicate_counts_df(st: CleaningStages) -> DataFrame:
     """Surplus duplicate rows per table and rule, at the stage each step meets them."""
-    w = audit_summary(st)
+    w = audit_summary(st, [g for g in ALL_GROUPS if g != "identity"])
     pairs = [("fellows", "full_row"), ("fellows", "fellow_id"), ("alc", "full_row"),
              ("survey", "fellow_week"), ("employer", "full_row")]
     return _pick(w, pairs, "surplus")
@@ -121,7 +128,7 @@ def duplicate_counts_df(st: CleaningStages) -> DataFrame:
 
 def defect_counts_df(st: CleaningStages) -> DataFrame:
     """Missing codes, sentinel weeks and unparsed dates at the stage each step meets them."""
-    w = audit_summary(st)
+    w = audit_summary(st, ["fellows_distinct", "alc_distinct", "employer_distinct"])
     pairs = [("fellows", "codes_filled"), ("fellows", "dates_unparsed"), ("alc", "sentinel_weeks"),
              ("alc", "codes_filled"), ("employer", "codes_filled")]
     return _pick(w, pairs, "n")
@@ -141,7 +148,7 @@ def phone_conversion_yield_df(st: CleaningStages) -> DataFrame:
 
 
 def stage_row_counts_df(st: CleaningStages) -> DataFrame:
-    w = audit_summary(st)
+    w = audit_summary(st, [g for g in ALL_GROUPS if g != "fellows_distinct"])
     pairs = [("fellows", "raw", "fellows_rows_in"), ("fellows", "clean", "fellows_clean_rows"),
              ("fellows", "final", "identity_final_rows"), ("alc", "raw", "alc_rows_in"),
              ("alc", "clean", "alc_clean_rows"), ("survey", "raw", "survey_rows_in"),

@@ -7,6 +7,8 @@ that differed only in spelling stay separate rows.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,39 +87,82 @@ class CleaningStages:
     """Every intermediate table of one cleaning run, built lazily from the four raw tables.
 
     Audits count rows at the stage where a step meets them, so they need the
-    stages, not only the results.  Nothing runs until an action is taken.
+    stages, not only the results.  Each stage is built on first use (a report
+    on one table never plans the others) and nothing runs until an action.
+    Original values of the cells the cleaning rewrites ride along in
+    ``OLD_PREFIX`` columns of the ``*_tracked`` stages, so the change audit
+    needs no join back to the raw rows; column pruning drops them wherever
+    they are not read.
     """
 
     def __init__(self, roster_raw: DataFrame, log_raw: DataFrame, survey_raw: DataFrame,
                  engagements_raw: DataFrame, email_nulls: str = identity.EMAIL_NULLS_EQUAL):
-        # Original values of the cells the cleaning rewrites ride along in
-        # ``OLD_PREFIX`` columns, so the change audit needs no join back to the
-        # raw rows; column pruning drops them wherever they are not read.
         self.roster_raw = roster_raw
-        self.roster_distinct = dedup_rows(roster_raw)
+        self.log_raw = log_raw
+        self.survey_raw = survey_raw
+        self.engagements_raw = engagements_raw
+        self.email_nulls = email_nulls
+
+    @cached_property
+    def roster_distinct(self) -> DataFrame:
+        return dedup_rows(self.roster_raw)
+
+    @cached_property
+    def roster_normalised(self) -> DataFrame:
         tracked = _track(self.roster_distinct, ["state", "alc_code", "enrollment_date"])
-        self.roster_normalised = parse_enrollment(fill_codes(normalise_state(tracked)), source=roster_raw)
-        self.roster_clean_tracked = dedup_keep_first(self.roster_normalised, ["fellow_id"])
-        self.roster_clean = _untrack(self.roster_clean_tracked)
+        return parse_enrollment(fill_codes(normalise_state(tracked)), source=self.roster_raw)
 
-        self.log_raw = log_raw
-        self.log_distinct = dedup_rows(log_raw)
-        self.log_kept = drop_sentinel(self.log_distinct, "week_number", [SENTINEL_WEEK])
-        self.log_clean_tracked = normalise_state(fill_codes(_track(self.log_kept, ["state", "alc_code"])))
-        self.log_clean = _untrack(self.log_clean_tracked)
+    @cached_property
+    def roster_clean_tracked(self) -> DataFrame:
+        return dedup_keep_first(self.roster_normalised, ["fellow_id"])
 
-        self.survey_raw = survey_raw
-        self.survey_clean = clean_responses_df(survey_raw)
+    @cached_property
+    def roster_clean(self) -> DataFrame:
+        return _untrack(self.roster_clean_tracked)
 
-        self.engagements_raw = engagements_raw
-        self.engagements_distinct = dedup_rows(engagements_raw)
-        self.engagements_clean = fill_codes(self.engagements_distinct)
+    @cached_property
+    def log_distinct(self) -> DataFrame:
+        return dedup_rows(self.log_raw)
 
-        self.email_nulls = email_nulls
-        self.contacts = identity.latest_contacts(self.survey_clean)
-        self.joined = identity.attach_contacts(self.roster_clean, self.contacts)
-        self.after_email = identity.email_pass(self.joined, email_nulls=email_nulls)
-        self.final = identity.phone_pass(self.after_email)
+    @cached_property
+    def log_kept(self) -> DataFrame:
+        return drop_sentinel(self.log_distinct, "week_number", [SENTINEL_WEEK])
+
+    @cached_property
+    def log_clean_tracked(self) -> DataFrame:
+        return normalise_state(fill_codes(_track(self.log_kept, ["state", "alc_code"])))
+
+    @cached_property
+    def log_clean(self) -> DataFrame:
+        return _untrack(self.log_clean_tracked)
+
+    @cached_property
+    def survey_clean(self) -> DataFrame:
+        return clean_responses_df(self.survey_raw)
+
+    @cached_property
+    def engagements_distinct(self) -> DataFrame:
+        return dedup_rows(self.engagements_raw)
+
+    @cached_property
+    def engagements_clean(self) -> DataFrame:
+        return fill_codes(self.engagements_distinct)
+
+    @cached_property
+    def contacts(self) -> DataFrame:
+        return identity.latest_contacts(self.survey_clean)
+
+    @cached_property
+    def joined(self) -> DataFrame:
+        return identity.attach_contacts(self.roster_clean, self.contacts)
+
+    @cached_property
+    def after_email(self) -> DataFrame:
+        return identity.email_pass(self.joined, email_nulls=self.email_nulls)
+
+    @cached_property
+    def final(self) -> DataFrame:
+        return identity.phone_pass(self.after_email)
 
     def _shared(self) -> list[DataFrame]:
         return [self.roster_distinct, self.roster_clean, self.joined, self.after_email, self.final,
