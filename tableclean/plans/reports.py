@@ -89,7 +89,15 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def roster_conflicting_duplicates_df(roster_raw: DataFrame) -> DataFrame:
-    rows = roster_raw.where(F.col("fellow_id").isNotNull())
+    """Ids with rows that differ outside the position, and the columns that differ.
+
+    Only ids recorded more than once can conflict, so those are selected first
+    (a pre-aggregated count) and only their rows are split into cells.
+    """
+    named = roster_raw.where(F.col("fellow_id").isNotNull())
+    per_id = named.groupBy("fellow_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("src_row").alias("first_src_row"))
+    repeated = per_id.where(F.col("n_rows") > 1)
+    rows = named.join(repeated.select("fellow_id"), "fellow_id", "left_semi")
     cols = [c for c in rows.columns if c not in ("fellow_id", "src_row")]
     cells = rows.select("fellow_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]))
@@ -97,8 +105,7 @@ def roster_conflicting_duplicates_df(roster_raw: DataFrame) -> DataFrame:
     differing = (cells.groupBy("fellow_id", "column_name").agg(F.count(F.lit(1)).alias("k"))
                  .where(F.col("k") > 1)
                  .groupBy("fellow_id").agg(F.array_sort(F.collect_list("column_name")).alias("differing_columns")))
-    per_id = rows.groupBy("fellow_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min("src_row").alias("first_src_row"))
-    return per_id.join(differing, "fellow_id").select("fellow_id", "n_rows", "differing_columns", "first_src_row")
+    return repeated.join(differing, "fellow_id").select("fellow_id", "n_rows", "differing_columns", "first_src_row")
 
 
 def roster_conflicting_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
