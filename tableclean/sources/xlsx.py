@@ -176,7 +176,9 @@ def read_workbooks(binary: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
 
     Columns are ``path``, ``sheet_row`` and ``columns`` as text, except
     ``long_columns`` which become bigint (null when not a whole number).
-    Workbooks whose header lacks a ``required`` column give no rows.
+    Workbooks whose header lacks a ``required`` column give no rows.  Workbook
+    contents reach the decoder in Arrow batches; bound them with
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (set by ``get_session``).
     """
     columns, required = list(columns), list(required)
     schema = _rows_schema(columns)
