@@ -164,3 +164,33 @@ SELECT src_row, fellow_id, week,
        min(src_row) OVER (PARTITION BY fellow_id, week) AS first_src_row
 FROM d
 """
+
+
+# Raw phone shapes, tested in this order; the first match names the format.
+PHONE_FORMATS = [
+    ("international_plus", r"^\s*\+\s*234"),
+    ("international_00", r"^\s*00\s*234"),
+    ("country_code", r"^\s*234"),
+    ("trunk_zero", r"^\s*\(?\s*0[0-9]"),
+    ("float_rendering", r"^[0-9]+\.0$"),
+    ("bare_digits", r"^[0-9]+$"),
+    ("words", r"^[^0-9]*$"),
+]
+
+
+def phone_format_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw survey phone shapes with how many of each the phone rule recovers.
+
+    Over distinct survey rows (copies sharing a position once): one row per
+    format, with rows, rows standardised and the recovery ratio.  Shows which
+    typing habits lose numbers, to target form fixes.
+    """
+    raw = tables.survey(spark, base_dir).select("src_row", "phone_number").distinct()
+    fmt = F.lit("other")
+    for name, pattern in reversed(PHONE_FORMATS):
+        fmt = F.when(F.col("phone_number").rlike(pattern), F.lit(name)).otherwise(fmt)
+    fmt = F.when(F.col("phone_number").isNull(), F.lit("missing")).otherwise(fmt)
+    tagged = raw.select(fmt.alias("phone_format"), standardize_phone("phone_number").isNotNull().alias("ok"))
+    return (tagged.groupBy("phone_format")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("ok").cast("bigint").alias("standardised"))
+            .withColumn("recovery_ratio", F.col("standardised") / F.col("rows")))

@@ -75,3 +75,17 @@ def test_date_format_choice(spark, first, value, expected):
     df = spark.createDataFrame([(1, first), (2, value)], "src_row long, d string")
     got = {r.src_row: r.p for r in df.select("src_row", parse_date_column(df, "d").alias("p")).collect()}
     assert got[2] == expected
+
+
+def test_phone_format_profile_adds_up(spark, sf_mid):
+    from pyspark.sql import functions as F
+
+    from tableclean.plans.steps import phone_format_profile, standardise_phones
+
+    prof = phone_format_profile(spark, sf_mid)
+    rows = {r.phone_format: r for r in prof.collect()}
+    per_row = standardise_phones(spark, sf_mid)
+    assert sum(r.rows for r in rows.values()) == per_row.count()
+    assert sum(r.standardised for r in rows.values()) == per_row.where(F.col("phone_std").isNotNull()).count()
+    assert rows["missing"].standardised == 0
+    assert rows["float_rendering"].standardised < rows["float_rendering"].rows
