@@ -65,3 +65,18 @@ def parse_date_column(df: DataFrame, column: str, order_by: str = "src_row",
         return fallback
     choice = format_choice(source if source is not None else df, column, order_by, formats)
     return F.element_at(F.array(*attempts, fallback), choice)
+
+
+def parse_dates(df: DataFrame, column: str, formats=None, order_by: str = "src_row",
+                source: DataFrame | None = None) -> DataFrame:
+    """``df`` with ``column`` replaced by its parsed date.
+
+    Without ``formats`` the column's single format is chosen from the first
+    non-null value (see ``parse_date_column``); with ``formats`` every value is
+    tried against them in order.  Failures become null and the row stays.
+    """
+    if formats is None:
+        parsed = parse_date_column(df, column, order_by=order_by, source=source)
+    else:
+        parsed = parse_date_column(df, column, order_by=order_by, formats=tuple(formats), explicit=True)
+    return df.withColumn(column, parsed)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableclean.functions.dates import parse_date_column
+from tableclean.operators.counts import conversion_yield
 from tableclean.operators.dedup import attach_first_position, data_columns
 from tableclean.operators.identity import identity_removals as _identity_removals
 from tableclean.plans import cleaning as _c
@@ -141,10 +142,7 @@ def _pick(w: DataFrame, pairs, name: str) -> DataFrame:
 
 
 def phone_conversion_yield_df(st: CleaningStages) -> DataFrame:
-    clean = st.survey_clean
-    return clean.agg(F.count("phone_number").alias("present"), F.count("phone_std").alias("standardised")).select(
-        "present", "standardised", (F.col("present") - F.col("standardised")).alias("lost"),
-        F.when(F.col("present") > 0, F.col("standardised") / F.col("present")).alias("yield_ratio"))
+    return conversion_yield(st.survey_clean, "phone_number", "phone_std")
 
 
 def stage_row_counts_df(st: CleaningStages) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableclean.functions.dates import parse_date_column
+from tableclean.functions.dates import parse_dates
 from tableclean.functions.phone import standardize_phone
 from tableclean.functions.text import title_case
 from tableclean.operators.dedup import dedup_keep_first, dedup_rows
@@ -41,7 +41,7 @@ def parse_enrollment(df: DataFrame, column: str = "enrollment_date",
     the same first value as any later stage, since the first non-null row is
     never removed, and is cheaper to scan.
     """
-    return df.withColumn(column, parse_date_column(df, column, source=source))
+    return parse_dates(df, column, source=source)
 
 
 def clean_roster_df(raw: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def examples(st: CleaningStages) -> DataFrame:
         F.coalesce(last_digit.isin("0", "5"), F.lit(False)).alias("in_holdout"))
 
 
-def completion_pipeline() -> Pipeline:
+def completion_estimator() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
@@ -75,7 +75,7 @@ def completion_pipeline() -> Pipeline:
 def completion_model_df(st: CleaningStages) -> DataFrame:
     data = examples(st)
     train = data.where(~F.col("in_holdout") & F.col("label").isNotNull())
-    model = completion_pipeline().fit(train)
+    model = completion_estimator().fit(train)
     scored = model.transform(data)
     return scored.select("fellow_id", vector_to_array("probability")[1].alias("completion_probability"),
                          "in_holdout")

@@ -9,7 +9,7 @@ from tableclean.functions.dates import parse_date_column
 from tableclean.functions.phone import standardize_phone
 from tableclean.functions.text import title_case
 from tableclean.operators.dedup import attach_first_position, data_columns, dedup_non_null, dedup_rows
-from tableclean.operators.filters import drop_sentinel
+from tableclean.operators.filters import drop_sentinel, keep_present
 from tableclean.plans import cleaning
 from tableclean.plans.cleaning import CLEAN_RESPONSES_SQL, SENTINEL_WEEK, UNKNOWN_CODE
 from tableclean.plans.sqltext import column_date_sql, phone_sql, title_sql
@@ -65,7 +65,7 @@ def parse_enrollment_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 def valid_phone_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned responses that carry a valid phone, projected to the contact fields."""
     clean = cleaning.clean_responses(spark, base_dir)
-    return clean.where(F.col("phone_std").isNotNull()).select("fellow_id", "week", "phone_std", "email", "src_row")
+    return keep_present(clean, ["phone_std"], select=["fellow_id", "week", "phone_std", "email", "src_row"])
 
 
 def unrecoverable_phones(spark: SparkSession, base_dir: str) -> DataFrame:

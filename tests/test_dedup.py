@@ -62,3 +62,22 @@ def test_identity_passes_are_sequential(spark):
     assert got == ["A", "C", "D"]
     got = sorted(r.fellow_id for r in dedup_identities(roster, responses, email_nulls="distinct").collect())
     assert got == ["A", "C", "D", "E"]
+
+
+def test_counting_operators(spark):
+    from pyspark.sql import functions as F
+
+    from tableclean.operators.counts import conversion_yield, defect_counts, duplicate_surplus, row_counts
+
+    # Made-up rows with a repeated key, a null key and a repeated null key.
+    df = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", None), (None, "2"), (None, "2"), ("b", "x")],
+                               "k string, p string")
+    assert duplicate_surplus(df).first().surplus == 2
+    assert duplicate_surplus(df, ["k"]).first().surplus == 3
+    assert duplicate_surplus(df, ["k"], null_keys=False).first().surplus == 2
+    got = {r.rule: r.n for r in defect_counts(df, {"no_key": F.col("k").isNull(), "x": F.col("p") == "x"}).collect()}
+    assert got == {"no_key": 2, "x": 1}
+    y = conversion_yield(df.withColumn("q", F.when(F.col("p") != "x", F.col("p"))), "p", "q").first()
+    assert (y.present, y.standardised, y.lost) == (5, 4, 1)
+    assert {r.stage: r.row_count for r in row_counts({"all": df, "a": df.where("k = 'a'")}).collect()} == \
+        {"all": 6, "a": 3}
