@@ -1,14 +1,18 @@
 """Incremental merges: new batches folded into a cleaned table, keeping the first row per key.
 
 The target is a parquet folder partitioned by ``batch_id``.  Merging batch
-``n`` keeps the first row (lowest position) of each key inside the batch,
-drops keys the target already holds with a lower position, and writes the rest
-as partition ``batch_id=n``, replacing that partition only.  Rerunning a
-batch therefore rewrites the same partition with the same rows.  When an
-incoming row has a lower position than the stored row of its key (batches
-merged out of order), the affected rows are replaced by rewriting the target
-as a new snapshot, so the result is always the first row per key over
-everything merged.
+``n`` keeps the first row (lowest position) of each key inside the batch and
+compares it with the live rows of the other batches:
+
+* a key the target does not hold yet is inserted;
+* a key whose stored row has a higher position (a batch merged out of order)
+  is inserted too, and the stored row's position is written to the tombstone
+  folder ``_superseded/batch_id=n``;
+* otherwise the incoming row is dropped.
+
+Each merge writes only the two partitions of its own batch, replacing them, so
+rerunning a batch gives the same table and nothing else is ever rewritten.
+Readers see the live rows: all partitions minus the tombstoned positions.
 """
 
 from __future__ import annotations
@@ -26,19 +30,36 @@ from tableclean.plans.cleaning import fill_codes, normalise_state
 from tableclean.session import join_path
 
 BATCH_COL = "batch_id"
+TOMBSTONES = "_superseded"
 
 
-def _partition_path(target: str, batch_id: int) -> str:
-    return join_path(target, f"{BATCH_COL}={batch_id}")
+def _partition_path(base: str, batch_id: int) -> str:
+    return join_path(base, f"{BATCH_COL}={batch_id}")
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(target)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def live_rows(spark: SparkSession, target: str, order_by: str = "src_row",
+              except_batch: int | None = None) -> DataFrame | None:
+    """Rows of the target not superseded, optionally ignoring one batch's writes."""
+    rows = _read(spark, target)
+    if rows is None:
+        return None
+    dead = _read(spark, join_path(target, TOMBSTONES))
+    if except_batch is not None:
+        rows = rows.where(F.col(BATCH_COL) != except_batch)
+        if dead is not None:
+            dead = dead.where(F.col(BATCH_COL) != except_batch)
+    if dead is not None:
+        rows = rows.join(dead.select(order_by).distinct(), order_by, "left_anti").select(*rows.columns)
+    return rows
+
+
 def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
     for k in keys:
@@ -51,30 +72,19 @@ def merge_first_per_key(spark: SparkSession, target: str, batch: DataFrame, batc
                         keys: Sequence[str], order_by: str = "src_row") -> None:
     """Merge ``batch`` into the target folder as partition ``batch_id`` (see module docs)."""
     incoming = first_per_key(batch, keys, order_by)
-    current = read_target(spark, target)
-    if current is not None:
-        current = current.where(F.col(BATCH_COL) != batch_id)
-    if current is None or not current.columns:
-        incoming.write.mode("overwrite").parquet(_partition_path(target, batch_id))
-        return
-    stored = current.select(*[F.col(k).alias(f"__t_{k}") for k in keys], F.col(order_by).alias("__t_pos"))
-    matched = incoming.join(stored, _key_cond(incoming, stored, keys), "left")
-    lower = matched.where(F.col("__t_pos").isNotNull() & (F.col(order_by) < F.col("__t_pos"))).limit(1).count()
-    if lower:
-        _rewrite_snapshot(spark, target, current.drop(BATCH_COL), incoming, batch_id, keys, order_by)
-        return
-    new_rows = matched.where(F.col("__t_pos").isNull()).select(*incoming.columns)
-    new_rows.write.mode("overwrite").parquet(_partition_path(target, batch_id))
-
-
-def _rewrite_snapshot(spark, target, current, incoming, batch_id, keys, order_by) -> None:
-    """Replace the target with the first row per key of target plus batch, as a new snapshot."""
-    import uuid
-
-    merged = first_per_key(current.unionByName(incoming), keys, order_by).withColumn(BATCH_COL, F.lit(batch_id))
-    snapshot = f"{target.rstrip('/')}.snapshot-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").partitionBy(BATCH_COL).parquet(snapshot)
-    spark.read.parquet(snapshot).write.mode("overwrite").partitionBy(BATCH_COL).parquet(target)
+    current = live_rows(spark, target, order_by, except_batch=batch_id)
+    tombstones = spark.createDataFrame([], f"{order_by} bigint")
+    if current is None:
+        inserts = incoming
+    else:
+        stored = current.select(*[F.col(k).alias(f"__t_{k}") for k in keys], F.col(order_by).alias("__t_pos"))
+        matched = incoming.join(stored, _key_cond(incoming, stored, keys), "left")
+        wins = F.col("__t_pos").isNull() | (F.col(order_by) < F.col("__t_pos"))
+        inserts = matched.where(wins).select(*incoming.columns)
+        tombstones = matched.where(F.col("__t_pos").isNotNull() & (F.col(order_by) < F.col("__t_pos"))).select(
+            F.col("__t_pos").cast("bigint").alias(order_by))
+    inserts.write.mode("overwrite").parquet(_partition_path(target, batch_id))
+    tombstones.write.mode("overwrite").parquet(_partition_path(join_path(target, TOMBSTONES), batch_id))
 
 
 def merge_survey_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
@@ -84,8 +94,8 @@ def merge_survey_batch(spark: SparkSession, target: str, batch: DataFrame, batch
 
 
 def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
-    """The merged table without its batch column."""
-    return spark.read.parquet(target).drop(BATCH_COL)
+    """The merged table (live rows) without its batch column."""
+    return live_rows(spark, target).drop(BATCH_COL)
 
 
 def merge_roster_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
