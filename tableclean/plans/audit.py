@@ -41,6 +41,11 @@ ALL_GROUPS = ("fellows_raw", "fellows_distinct", "fellows_clean", "alc_raw", "al
               "survey_clean", "employer_raw", "employer_distinct", "identity")
 
 
+def _distinct_with_null(c: str) -> Column:
+    """Distinct values of ``c`` with null counted as one value (as grouping does)."""
+    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+
+
 def stage_counts(st: CleaningStages, groups=ALL_GROUPS) -> DataFrame:
     """Counts of the requested groups, as long rows (table_name, rule, n).
 
@@ -48,36 +53,43 @@ def stage_counts(st: CleaningStages, groups=ALL_GROUPS) -> DataFrame:
     ``clean_rows`` (fellows); ``rows_in``, ``distinct_rows``, ``sentinel_weeks``,
     ``codes_filled`` (alc); ``rows_in``, ``clean_rows``, ``phones_present``,
     ``phones_standardised`` (survey); ``rows_in``, ``distinct_rows``,
-    ``codes_filled`` (employer); ``after_email``, ``email_null_kept``,
-    ``email_null_in``, ``final_rows`` (identity).
+    ``codes_filled`` (employer); ``after_email``, ``final_rows`` (identity).
+
+    Counts over the same stage are one aggregate.  Some are derived instead of
+    planned as their own stage: the roster's clean rows are its distinct ids
+    after the full-row step, and the final roster is the rows after the email
+    pass minus the surplus of their non-null phones, so one audit computes
+    each shuffle once.
     """
     week99 = F.coalesce(F.col("week_number").try_cast("double") == float(SENTINEL_WEEK), F.lit(False))
     one = F.count(F.lit(1))
-    builders = {
-        "fellows_raw": lambda: [_rows(st.roster_raw, "fellows", {"rows_in": one})],
-        "fellows_distinct": lambda: [_rows(st.roster_distinct, "fellows", {
+    specs = {
+        "fellows_raw": ("roster_raw", "fellows", lambda: {"rows_in": one}),
+        "fellows_distinct": ("roster_distinct", "fellows", lambda: {
             "distinct_rows": one, "codes_filled": _count_if(F.col("alc_code").isNull()),
             "dates_unparsed": _count_if(parse_date_column(st.roster_distinct, "enrollment_date",
-                                                          source=st.roster_raw).isNull())})],
-        "fellows_clean": lambda: [_rows(st.roster_clean, "fellows", {"clean_rows": one})],
-        "alc_raw": lambda: [_rows(st.log_raw, "alc", {"rows_in": one})],
-        "alc_distinct": lambda: [_rows(st.log_distinct, "alc", {
+                                                          source=st.roster_raw).isNull())}),
+        "fellows_clean": ("roster_distinct", "fellows", lambda: {"clean_rows": _distinct_with_null("fellow_id")}),
+        "alc_raw": ("log_raw", "alc", lambda: {"rows_in": one}),
+        "alc_distinct": ("log_distinct", "alc", lambda: {
             "distinct_rows": one, "sentinel_weeks": _count_if(week99),
-            "codes_filled": _count_if(F.col("alc_code").isNull() & ~week99)})],
-        "survey_raw": lambda: [_rows(st.survey_raw, "survey", {"rows_in": one})],
-        "survey_clean": lambda: [_rows(st.survey_clean, "survey", {
+            "codes_filled": _count_if(F.col("alc_code").isNull() & ~week99)}),
+        "survey_raw": ("survey_raw", "survey", lambda: {"rows_in": one}),
+        "survey_clean": ("survey_clean", "survey", lambda: {
             "clean_rows": one, "phones_present": F.count("phone_number"),
-            "phones_standardised": F.count("phone_std")})],
-        "employer_raw": lambda: [_rows(st.engagements_raw, "employer", {"rows_in": one})],
-        "employer_distinct": lambda: [_rows(st.engagements_distinct, "employer", {
-            "distinct_rows": one, "codes_filled": _count_if(F.col("alc_code").isNull())})],
-        "identity": lambda: [
-            _rows(st.after_email, "identity", {"after_email": one,
-                                               "email_null_kept": _count_if(F.col("email").isNull())}),
-            _rows(st.joined, "identity", {"email_null_in": _count_if(F.col("email").isNull())}),
-            _rows(st.final, "identity", {"final_rows": one})],
+            "phones_standardised": F.count("phone_std")}),
+        "employer_raw": ("engagements_raw", "employer", lambda: {"rows_in": one}),
+        "employer_distinct": ("engagements_distinct", "employer", lambda: {
+            "distinct_rows": one, "codes_filled": _count_if(F.col("alc_code").isNull())}),
+        "identity": ("after_email", "identity", lambda: {
+            "after_email": one,
+            "final_rows": one - (F.count("phone_std") - F.count_distinct("phone_std"))}),
     }
-    parts = [p for g in groups for p in builders[g]()]
+    merged: dict[str, tuple[str, dict]] = {}
+    for g in groups:
+        stage, table, aggs = specs[g]
+        merged.setdefault(stage, (table, {}))[1].update(aggs())
+    parts = [_rows(getattr(st, stage), table, aggs) for stage, (table, aggs) in merged.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -90,7 +102,7 @@ def _wide(counts: DataFrame) -> DataFrame:
     keys += [("alc", r) for r in ("rows_in", "distinct_rows", "sentinel_weeks", "codes_filled")]
     keys += [("survey", r) for r in ("rows_in", "clean_rows", "phones_present", "phones_standardised")]
     keys += [("employer", r) for r in ("rows_in", "distinct_rows", "codes_filled")]
-    keys += [("identity", r) for r in ("after_email", "email_null_kept", "email_null_in", "final_rows")]
+    keys += [("identity", r) for r in ("after_email", "final_rows")]
     return counts.agg(*[
         F.max(F.when((F.col("table_name") == t) & (F.col("rule") == r), F.col("n"))).alias(f"{t}_{r}")
         for t, r in keys])
@@ -109,7 +121,6 @@ def _derived(w: DataFrame) -> DataFrame:
         (c("employer_rows_in") - c("employer_distinct_rows")).alias("employer_full_row"),
         c("fellows_clean_rows").alias("identity_rows_before"),
         (c("fellows_clean_rows") - c("identity_after_email")).alias("identity_email"),
-        (c("identity_email_null_in") - c("identity_email_null_kept")).alias("identity_email_null"),
         (c("identity_after_email") - c("identity_final_rows")).alias("identity_phone"),
     )
 
@@ -388,7 +399,6 @@ SELECT
   (SELECT count(*) FROM ed) AS employer_distinct_rows,
   (SELECT count(*) FROM ed WHERE alc_code IS NULL) AS employer_codes_filled,
   (SELECT count(*) FROM ae) AS identity_after_email,
-  (SELECT count(*) FROM j WHERE email IS NULL) - (SELECT count(*) FROM ae WHERE email IS NULL) AS identity_email_null,
   (SELECT count(*) FROM fin) AS identity_final_rows
 """
 
