@@ -39,13 +39,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a local test session, a fresh
-    local folder is created and registered as the checkpoint directory.
+    directory).  Only when neither is set and the session runs in local mode,
+    as in tests, a fresh local folder is created and registered; on a cluster
+    a missing setting is an error, since executors cannot share a local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="tableclean-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
