@@ -128,3 +128,12 @@ def test_csv_and_workbook_inputs(spark, sf_small):
     assert result.record["rows_out"]["survey"] == 2
     assert result.record["rows_in"]["fellows"] == spark.read.parquet(
         os.path.join(sf_small, "fellows_cohort.parquet")).count()
+
+
+def test_parquet_output_keeps_types(spark, sf_small):
+    out = _out()
+    run.run_cleaning(spark, run.table_inputs(sf_small), out, output_format="parquet")
+    written = spark.read.parquet(os.path.join(out, run.OUTPUT_TABLES["fellows"]))
+    want = dedup_identities(spark, sf_small)
+    assert written.dtypes == want.dtypes
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
