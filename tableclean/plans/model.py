@@ -1,17 +1,19 @@
 """Completion model: which deduplicated fellows are likely to complete the programme.
 
-Features come from the roster (cohort, track, state) and from the fellow's
-cleaned survey activity (weeks answered, span, ratings, reflection length,
-valid contact).  A logistic regression from Spark ML is trained on fellows
-with a known outcome outside the hold-out group and scores every fellow.
-Fellows whose id ends in 0 or 5 are held out for evaluation.
+Features come from the fellow's cleaned survey activity (responses, weeks
+answered, first and last week, ratings, reflection length, share of valid
+phones, share of late answers) and the roster's cohort.  Roster categories
+(track, state) were tried and left out: one-hot columns overfit small cohorts
+without improving held-out ranking.  A regularised logistic regression from
+Spark ML is trained on fellows with a known outcome outside the hold-out group
+and scores every fellow.  Fellows whose id ends in 0 or 5 are held out.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from tableclean.plans.cleaning import CleaningStages
 NUMERIC_FEATURES = ["responses", "weeks_answered", "first_week", "last_week", "mean_rating",
                     "min_rating", "mean_words", "valid_phone_share", "late_share", "has_contact",
                     "cohort"]
-CATEGORICAL_FEATURES = ["track", "state"]
 
 
 def activity_features(responses: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def activity_features(responses: DataFrame) -> DataFrame:
 def examples(st: CleaningStages) -> DataFrame:
     """One row per final-roster fellow with features, label and hold-out flag."""
     act = activity_features(st.survey_clean)
-    fellows = st.final.select("fellow_id", "cohort_number", "track", "state", "phone_std", "completion_status")
+    fellows = st.final.select("fellow_id", "cohort_number", "phone_std", "completion_status")
     df = fellows.join(act, fellows["fellow_id"].eqNullSafe(act["__fid"]), "left").drop("__fid")
     last_digit = F.substring(F.col("fellow_id"), -1, 1)
     return df.select(
@@ -54,22 +55,17 @@ def examples(st: CleaningStages) -> DataFrame:
            "mean_words", "valid_phone_share", "late_share"]],
         F.col("phone_std").isNotNull().cast("double").alias("has_contact"),
         F.coalesce(F.col("cohort_number").cast("double"), F.lit(0.0)).alias("cohort"),
-        F.coalesce("track", F.lit("?")).alias("track"), F.coalesce("state", F.lit("?")).alias("state"),
         F.when(F.col("completion_status").isNull(), F.lit(None).cast("double"))
          .otherwise((F.col("completion_status") == "Completed").cast("double")).alias("label"),
         F.coalesce(last_digit.isin("0", "5"), F.lit(False)).alias("in_holdout"))
 
 
-def completion_estimator() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_vec" for c in CATEGORICAL_FEATURES],
-                                outputCol="raw_features")
+def completion_estimator(reg_param: float = 0.5) -> Pipeline:
+    assembler = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg_param,
                             elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, lr])
+    return Pipeline(stages=[assembler, scaler, lr])
 
 
 def completion_model_df(st: CleaningStages) -> DataFrame:
