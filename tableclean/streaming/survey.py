@@ -4,8 +4,8 @@
 stream and hands each micro-batch to ``SurveyBatchWriter``.  The writer keeps
 the first response per (fellow_id, week) within the batch, drops keys kept by
 earlier batches, and appends the rest to the cleaned table as the partition
-``batch_id=<id>``; it also writes the batch's quality counters and a new
-snapshot of each fellow's latest valid contact.  Every write replaces exactly
+``batch_id=<id>``; it also writes the batch's quality counters and its
+contact upserts (best valid response per fellow in the batch).  Every write replaces exactly
 the partitions of its own batch id, so when a batch is replayed after a stop
 its outputs are rewritten, not duplicated: with the query's checkpoint this
 gives exactly-once results.
@@ -72,14 +72,12 @@ class SurveyBatchWriter:
                           F.count("phone_std").alias("phones_standardised"))
         counts.write.mode("overwrite").parquet(self._part(self.counters_dir, batch_id))
 
+        # Contact upserts: the batch's best valid response per fellow.  The
+        # latest contact is order-independent (highest week, then lowest
+        # position), so readers resolve it over all batches' upserts and a
+        # batch never rewrites earlier ones.
         candidates = kept.where(F.col("phone_std").isNotNull()).select("fellow_id", "week", "phone_std", "email",
                                                                         "src_row")
-        previous = _read_before(spark, self.contacts_dir, batch_id)
-        if previous is not None:
-            last = previous.agg(F.max(BATCH_COL)).first()[0]
-            if last is not None:
-                candidates = candidates.unionByName(
-                    previous.where(F.col(BATCH_COL) == last).drop(BATCH_COL))
         latest_per_key(candidates, ["fellow_id"], by="week").write.mode("overwrite").parquet(
             self._part(self.contacts_dir, batch_id))
         kept.unpersist()
@@ -119,10 +117,9 @@ def read_counters(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_contacts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest snapshot of each fellow's latest valid contact."""
-    c = spark.read.parquet(join_path(out_dir, "contacts"))
-    last = c.agg(F.max(BATCH_COL)).scalar()
-    return c.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+    """Each fellow's latest valid contact over every batch's upserts."""
+    upserts = spark.read.parquet(join_path(out_dir, "contacts")).drop(BATCH_COL)
+    return latest_per_key(upserts, ["fellow_id"], by="week")
 
 
 class _ReplaceTable:
