@@ -81,3 +81,16 @@ def test_counting_operators(spark):
     assert (y.present, y.standardised, y.lost) == (5, 4, 1)
     assert {r.stage: r.row_count for r in row_counts({"all": df, "a": df.where("k = 'a'")}).collect()} == \
         {"all": 6, "a": 3}
+
+
+def test_enrich_left_matches_null_keys_and_rejects_clashes(spark):
+    import pytest
+
+    from tableclean.operators.join import enrich_left
+
+    left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, src_row long")
+    right = spark.createDataFrame([("a", "x"), (None, "n")], "k string, email string")
+    got = sorted((r.src_row, r.email) for r in enrich_left(left, right, "k", ["email"]).collect())
+    assert got == [(1, "x"), (2, "n"), (3, None)]
+    with pytest.raises(ValueError, match="already present"):
+        enrich_left(left.withColumn("email", left["k"]), right, "k", ["email"])
