@@ -32,6 +32,9 @@ def connected_components(nodes: DataFrame, node_col: str, link_cols: Sequence[st
     """
     spark = nodes.sparkSession
     shared_dir(spark)
+    # The node table usually comes from a long plan; materialise it once for
+    # both the memberships and the initial labels.
+    nodes = nodes.select(node_col, *link_cols).checkpoint()
     members = None
     for i, c in enumerate(link_cols):
         part = (nodes.where(F.col(c).isNotNull())
