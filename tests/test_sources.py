@@ -32,13 +32,16 @@ def test_workbooks_decode_by_header_name(spark):
                                                      "2024-02-01 09:00:00"]], sheets_before=1, shared=False)
     book_c = build_workbook([["title"], ["fellow_id", "Week", "phone_number", "Email Address"],
                              ["FEL000000005", 1, "0803", "x@example.org"]])
-    df = xlsx.read_workbooks(_binary(spark, [("a.xlsx", book_a), ("b.xlsx", book_b), ("c.xlsx", book_c)]))
+    book_d = build_workbook([["title"], HEADER, ["FEL000000006", 5, True, "d@example.org", None, 3]])
+    df = xlsx.read_workbooks(_binary(spark, [("a.xlsx", book_a), ("b.xlsx", book_b), ("c.xlsx", book_c),
+                                             ("d.xlsx", book_d)]))
     got = sorted(tuple(r) for r in df.collect())
     assert got == [
         ("a.xlsx", 3, "FEL000000001", 1, "08031234567", "a@example.org", "2024-01-08 10:00:00", 4),
         ("a.xlsx", 4, "FEL000000002", 2, "8031234568", None, "2024-01-09 11:00:00", None),
         ("a.xlsx", 6, "FEL000000003", 3, "8031234569", "c@example.org", "2024-01-10 12:00:00", 5),
         ("b.xlsx", 3, "FEL000000004", 4, "+234 803 000 0004", "b@example.org", "2024-02-01 09:00:00", 2),
+        ("d.xlsx", 3, "FEL000000006", 5, "TRUE", "d@example.org", None, 3),
     ]
     heads = {r.path: r for r in xlsx.workbook_headers(
         _binary(spark, [("a.xlsx", book_a), ("c.xlsx", book_c)])).collect()}
