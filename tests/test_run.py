@@ -137,3 +137,40 @@ def test_parquet_output_keeps_types(spark, sf_small):
     want = dedup_identities(spark, sf_small)
     assert written.dtypes == want.dtypes
     assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_workbook_folder_without_accepted_header_fails(spark, sf_small):
+    from tests.xlsx_builder import build_workbook
+
+    work = _out()
+    folder = os.path.join(work, "survey_workbooks")
+    os.makedirs(folder)
+    # A made-up export whose header misspells two required columns.
+    with open(os.path.join(folder, "bad.xlsx"), "wb") as fh:
+        fh.write(build_workbook([["export"], ["fellow_id", "Week", "phone_number", "Email Address"],
+                                 ["F1", 1, "0803", "a@x"]]))
+    inputs = run.table_inputs(sf_small)
+    inputs["survey"] = folder
+    with pytest.raises(run.RunFailed) as err:
+        run.run_cleaning(spark, inputs, os.path.join(work, "out"))
+    assert str(err.value) in ("reflection_survey is missing columns: {'email', 'week'}",
+                              "reflection_survey is missing columns: {'week', 'email'}")
+
+
+def test_skipped_workbooks_are_recorded(spark, sf_small):
+    from tests.xlsx_builder import build_workbook
+
+    work = _out()
+    folder = os.path.join(work, "survey_workbooks")
+    os.makedirs(folder)
+    # Made-up exports: one good workbook, one with a misspelt header.
+    with open(os.path.join(folder, "good.xlsx"), "wb") as fh:
+        fh.write(build_workbook([["export"], ["fellow_id", "week", "phone_number", "email"], ["F1", 1, "0803", "a@x"]]))
+    with open(os.path.join(folder, "bad.xlsx"), "wb") as fh:
+        fh.write(build_workbook([["export"], ["fellow_id", "Week", "phone_number", "email"], ["F2", 1, "0803", "b@x"]]))
+    inputs = run.table_inputs(sf_small)
+    inputs["survey"] = folder
+    result = run.run_cleaning(spark, inputs, os.path.join(work, "out"))
+    skipped = [s["value"] for s in result.record["steps"] if s["step"] == "survey_skipped"]
+    assert len(skipped) == 1 and "bad.xlsx (missing week)" in skipped[0]
+    assert result.record["rows_in"]["survey"] == 1
