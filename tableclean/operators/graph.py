@@ -3,8 +3,10 @@
 Records sharing a value (an email, a phone) are linked.  Instead of emitting
 every pair inside a group, each group is a hub: a record's label is the
 smallest label among the groups it belongs to, and a group's label is the
-smallest label of its members.  Repeating the two aggregate-and-join steps
-until no label changes gives every record the smallest id of its component.
+smallest label of its members.  Each round also jumps pointers (a label is a
+record of the same component, whose own label may be smaller), so a chain of
+n links settles in about log2(n) rounds instead of n.  Repeating until no
+label changes gives every record the smallest id of its component.
 Both steps are ``groupBy`` aggregations, pre-aggregated on the map side, so a
 value shared by a third of all records costs one partial aggregate per task.
 Each round's labels are written with ``checkpoint()`` into the shared
@@ -44,15 +46,20 @@ def connected_components(nodes: DataFrame, node_col: str, link_cols: Sequence[st
     members = members.distinct().checkpoint()
 
     labels = nodes.select(F.col(node_col).alias("node"), F.col(node_col).alias("label"))
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         group_label = (members.join(labels, "node")
                        .groupBy("grp").agg(F.min("label").alias("glabel")))
         offered = (members.join(group_label, "grp")
                    .groupBy("node").agg(F.min("glabel").alias("offer")))
-        new_labels = (labels.join(offered, "node", "left")
-                      .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                              (F.col("offer") < F.col("label")).alias("changed")))
-        new_labels = new_labels.checkpoint()
+        stepped = (labels.join(offered, "node", "left")
+                   .select("node", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offer", "label")).alias("label")))
+        # Pointer jumping: a label is itself a node of the same component, so
+        # taking its label too halves long chains each round.
+        parents = stepped.select(F.col("node").alias("pnode"), F.col("label").alias("plabel"))
+        jumped = (stepped.join(parents, stepped["label"] == parents["pnode"], "left")
+                  .select("node", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")))
+        new_labels = jumped.select("node", "label", (F.col("label") < F.col("old")).alias("changed")).checkpoint()
         changed = new_labels.where("changed").limit(1).count()
         labels = new_labels.select("node", "label")
         if changed == 0:

@@ -68,3 +68,15 @@ def test_sample_removed_rows(spark, sf_mid):
     assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
     assert s1.join(removed, ["table_name", "rule", "src_row"], "left_anti").count() == 0
     assert s1.select("table_name", "src_row").distinct().count() == s1.count()
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # A made-up chain of 40 records, neighbours linked alternately by email and phone.
+    rows = []
+    for i in range(40):
+        email = f"e{i // 2}" if i % 2 == 0 else f"e{(i - 1) // 2}"
+        phone = f"p{(i + 1) // 2}" if i % 2 == 0 else f"p{(i + 1) // 2}"
+        rows.append((f"n{i:02d}", email, phone))
+    df = spark.createDataFrame(rows, "fellow_id string, email string, phone_std string")
+    got = connected_components(df, "fellow_id", ["email", "phone_std"], max_rounds=10).collect()
+    assert {r.cluster_id for r in got} == {"n00"} and {r.cluster_size for r in got} == {40}
