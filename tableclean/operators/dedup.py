@@ -114,12 +114,10 @@ def attach_first_position(df: DataFrame, keys: Sequence[str], order_by: str = OR
     side of that join.
     """
     firsts = first_position_per_key(df, keys, order_by, name)
-    renamed = firsts.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], name)
-    cond = None
-    for i, k in enumerate(keys):
-        term = df[k].eqNullSafe(renamed[f"__k{i}"])
-        cond = term if cond is None else cond & term
-    return df.join(renamed, cond, "left").drop(*[f"__k{i}" for i in range(len(keys))])
+    right_keys = [f"__k{i}" for i in range(len(keys))]
+    renamed = firsts.select(*[F.col(k).alias(r) for k, r in zip(keys, right_keys)], name)
+    cond = null_safe_join_cond(df, renamed, keys, right_keys)
+    return df.join(renamed, cond, "left").drop(*right_keys)
 
 
 def flag_duplicates(df: DataFrame, keys: Sequence[str] | None = None, order_by: str = ORDER_COL,
