@@ -72,5 +72,5 @@ def approx_duplicate_share(spark: SparkSession, base_dir: str, lg_k: int = 18) -
     s = tables.survey(spark, base_dir)
     agg = s.agg(F.count(F.lit(1)).alias("rows_in"),
                 _distinct_estimate(F.xxhash64("fellow_id", "week"), lg_k).alias("__keys"))
-    return agg.select("rows_in", F.greatest(F.lit(0.0), 1.0 - F.col("__keys") / F.col("rows_in"))
-                      .cast("double").alias("share_est"))
+    share = F.when(F.col("rows_in") > 0, F.greatest(F.lit(0.0), 1.0 - F.col("__keys") / F.col("rows_in")))
+    return agg.select("rows_in", share.cast("double").alias("share_est"))

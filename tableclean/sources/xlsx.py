@@ -164,7 +164,7 @@ def decode_rows(content: bytes, columns: Sequence[str], required: Sequence[str],
         yield row_no, [cells.get(position[c]) if c in position else None for c in columns]
 
 
-def _rows_schema(columns: Sequence[str]) -> T.StructType:
+def rows_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField("path", T.StringType()), T.StructField("sheet_row", T.LongType())]
                         + [T.StructField(c, T.StringType()) for c in columns])
 
@@ -181,7 +181,7 @@ def read_workbooks(binary: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (set by ``get_session``).
     """
     columns, required = list(columns), list(required)
-    schema = _rows_schema(columns)
+    schema = rows_schema(columns)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

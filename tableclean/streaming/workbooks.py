@@ -72,7 +72,12 @@ def start_workbook_ingest(spark: SparkSession, landing_dir: str, out_dir: str, c
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(join_path(out_dir, "rows")).drop(BATCH_COL)
+    """Rows of every workbook loaded so far (empty, with the row schema, before the first file)."""
+    try:
+        return spark.read.parquet(join_path(out_dir, "rows")).drop(BATCH_COL)
+    except AnalysisException:
+        empty = spark.createDataFrame([], xlsx.rows_schema(xlsx.SURVEY_COLUMNS))
+        return empty.withColumns({c: F.col(c).try_cast("bigint") for c in xlsx.SURVEY_LONG_COLUMNS})
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
