@@ -71,6 +71,10 @@ def completion_estimator(reg_param: float = 0.5) -> Pipeline:
 def completion_model_df(st: CleaningStages) -> DataFrame:
     data = examples(st)
     train = data.where(~F.col("in_holdout") & F.col("label").isNotNull())
+    if train.select("label").distinct().limit(2).count() < 2:
+        # Without both outcomes among the training fellows there is nothing to
+        # learn; every fellow gets the uninformative probability 0.5.
+        return data.select("fellow_id", F.lit(0.5).alias("completion_probability"), "in_holdout")
     model = completion_estimator().fit(train)
     scored = model.transform(data)
     return scored.select("fellow_id", vector_to_array("probability")[1].alias("completion_probability"),
