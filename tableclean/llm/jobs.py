@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tableclean.llm import licenses, secrets, url_filter
+from tableclean.llm import decontaminate, licenses, line_dedup, secrets, url_filter
 from tableclean.llm.url_filter import Rule
 from tableclean.session import join_path
 
@@ -36,3 +37,16 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets left in documents."""
     return secrets.scan_secrets(read(spark, folder, "documents"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    found = decontaminate.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def match_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of documents that nearly repeat an earlier line."""
+    return line_dedup.match_lines(read(spark, folder, "documents"))
