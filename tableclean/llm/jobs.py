@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableclean.llm import decontaminate, licenses, line_dedup, secrets, url_filter
+from tableclean.llm import decontaminate, licenses, line_dedup, near_duplicates, secrets, url_filter
 from tableclean.llm.url_filter import Rule
 from tableclean.session import join_path
 
@@ -50,3 +50,8 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def match_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of documents that nearly repeat an earlier line."""
     return line_dedup.match_lines(read(spark, folder, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are copies or near copies of each other."""
+    return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
