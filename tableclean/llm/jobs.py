@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableclean.llm import decontaminate, licenses, line_dedup, near_duplicates, secrets, url_filter
+from tableclean.llm import decontaminate, licenses, line_dedup, mixing, near_duplicates, neighbours, secret_scan, toxicity, url_filter
 from tableclean.llm.url_filter import Rule
 from tableclean.session import join_path
 
@@ -19,6 +19,15 @@ URL_RULES = (
 )
 
 
+TOXIC_FROM = 0.3
+
+
+def held_out() -> Column:
+    """Documents that are never trained on, so that scores can be evaluated on them."""
+    remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
+    return F.coalesce(remainder == 2, F.lit(False))
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{table}.parquet"))
 
@@ -36,7 +45,7 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets left in documents."""
-    return secrets.scan_secrets(read(spark, folder, "documents"))
+    return secret_scan.scan_secrets(read(spark, folder, "documents"))
 
 
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +64,32 @@ def match_lines(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are copies or near copies of each other."""
     return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with the documents kept out of training marked."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read(spark, folder, "labels").where(~held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+# The mix a training run asks for: shares of tokens by source, language and topic.
+MIX = {
+    "source": {"src0": 0.3, mixing.OTHER: 0.7},
+    "lang": {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
+    "topic": {"software": 0.05, "contact": 0.1, mixing.OTHER: 0.85},
+}
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being sampled under the target mix, and whether it was."""
+    docs = mixing.add_topic(read(spark, folder, "documents"))
+    return mixing.sample_to_mix(docs, MIX).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.search(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)

@@ -9,10 +9,11 @@ collections of bands, and table (i, j) is keyed by band i of the first and band
 ``SIDE * SIDE`` tables out of ``2 * SIDE`` bands, so minhash work is about the square root of what
 independent tables need. A pair at the threshold shares a table with probability above 0.9998.
 
-Groups of candidates are never expanded into all pairs: equal sets are merged first, then each group
-is compared with its smallest id; only members that are still in different components afterwards are
-compared with each other. Links are decided on full sets, and components settle by passing on the
-smallest id. Every round is checkpointed to the shared folder.
+Groups of candidates are not expanded into all pairs. Equal sets are merged first. Then each group is
+compared with one of its members, a different one in every round, and members already known to be
+connected are not compared again. When the groups still apart are small, or a round finds nothing new,
+their members are compared with each other. Links are decided on full sets, and components settle by passing
+on the smallest id. Every round is checkpointed to the shared folder.
 
 Odd input: null, empty and blank texts have no shingles and are linked with nothing; rows with a
 null doc_id are left out; rows that share a doc_id are one document, linked by any of their texts.
@@ -35,6 +36,8 @@ SHINGLE = 5
 PERCENT = 75
 SIDE = 12
 BAND = 2
+MAX_BROADCAST_ROWS = 2_000_000
+PAIRS_PER_ENTRY = 40  # groups up to about this size are compared pair by pair
 
 
 def _hasher() -> WordHasher:
@@ -108,8 +111,8 @@ def candidate_tables(signed: DataFrame) -> DataFrame:
     both = shared("left").join(shared("right"), "doc_id")
     keys = (both.select("doc_id", F.explode("left").alias("a"), "right").select("doc_id", "a", F.explode("right").alias("b"))
             .select("doc_id", F.xxhash64("a", "b").alias("key")))
-    alone = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
-    return keys.join(alone.select("key", "leader"), "key")
+    company = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
+    return keys.join(company, "key", "left_semi")
 
 
 def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -144,6 +147,39 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def link_candidates(tables: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar members of each table entry's group."""
+    links, turn = None, 0
+    entries = tables.withColumn("component", F.col("doc_id"))
+    while True:
+        # Groups whose members are all connected are done.
+        apart = entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        entries = entries.join(apart, "key", "left_semi").checkpoint()
+        sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        work = sizes.agg(F.sum("n").alias("entries"), F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs")).first()
+        if not work["entries"] or work["pairs"] <= PAIRS_PER_ENTRY * work["entries"]:
+            break
+        # The same order of members in every group, so that overlapping groups choose the same leader.
+        order = F.col("doc_id") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
+        leaders = entries.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("leader"))
+        pairs = (entries.join(leaders, "key").where(F.col("component") != F.col("leader.component"))
+                 .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+        found = verify_pairs(pairs, sets).checkpoint()
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        labels = components(links)
+        entries = (tables.join(labels, "doc_id", "left")
+                   .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
+        turn += 1
+    a, b = entries.alias("a"), entries.alias("b")
+    rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
+                   & (F.col("a.component") != F.col("b.component")))
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+    last = verify_pairs(rest, sets)
+    return last if links is None else links.unionByName(last)
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per doc_id: n_shingles, component_id (smallest linked id) and kept (it is the smallest)."""
     shared_dir(docs.sparkSession)
@@ -160,23 +196,18 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "tokens": [t.tobytes() for t in shingle_sets(batch["text"].tolist(), hasher)]})
 
-    candidates = docs.join(tables.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = candidates.mapInPandas(tokens, "doc_id long, tokens binary").checkpoint()
-    led = verify_pairs(tables.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
-                       .distinct(), sets).checkpoint()
-    found = components(led)
-
-    # Entries of groups that are still split: their members may be linked without their leader.
-    entries = (tables.join(found, "doc_id", "left")
-               .select("key", "doc_id", "leader", F.coalesce("component_id", "doc_id").alias("component")))
-    split = (entries.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("key"))
-    open_entries = entries.join(split, "key", "left_semi").checkpoint()
-    a, b = open_entries.alias("a"), open_entries.alias("b")
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                    & (F.col("a.component") != F.col("b.component")) & (F.col("a.doc_id") != F.col("a.leader")))
-             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    links = led.unionByName(verify_pairs(pairs, sets)).unionByName(copies)
+    wanted = tables.select("doc_id").distinct()
+    if wanted.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = _hasher()
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"],
+                                "tokens": [t.tobytes() for t in shingle_sets(batch["text"].tolist(), hasher)]})
+
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary").checkpoint()
+    links = link_candidates(tables, sets).unionByName(copies)
     joined = components(links)
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     smallest = F.coalesce("component_id", "doc_id")
