@@ -56,7 +56,7 @@ class Index:
         self.longest = longest
         self.rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
         points = self.lift(sample)
-        n_lists = int(np.clip(np.sqrt(n_rows) / 2, 1, min(1024, len(points))))
+        n_lists = int(np.clip(n_rows // 2048, 1, min(1024, len(points))))
         self.centres = points[rng.choice(len(points), n_lists, replace=False)]
         for _ in range(10):
             near = self.lists(points, 1)[:, 0]
