@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from tableclean.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, node_col: str, link_cols: Sequence[str],
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, node_col: str, link_cols: Sequence[str]) -> DataFrame:
     """Label each node with the smallest node id of its component and the component size.
 
     ``nodes`` holds one row per node (``node_col`` unique, non-null) and the
@@ -46,7 +45,7 @@ def connected_components(nodes: DataFrame, node_col: str, link_cols: Sequence[st
     members = members.distinct().checkpoint()
 
     labels = nodes.select(F.col(node_col).alias("node"), F.col(node_col).alias("label"))
-    for _ in range(max_rounds):
+    while True:
         group_label = (members.join(labels, "node")
                        .groupBy("grp").agg(F.min("label").alias("glabel")))
         offered = (members.join(group_label, "grp")
@@ -64,8 +63,6 @@ def connected_components(nodes: DataFrame, node_col: str, link_cols: Sequence[st
         labels = new_labels.select("node", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")

@@ -43,7 +43,7 @@ ALL_GROUPS = ("fellows_raw", "fellows_distinct", "fellows_clean", "alc_raw", "al
 
 def _distinct_with_null(c: str) -> Column:
     """Distinct values of ``c`` with null counted as one value (as grouping does)."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def stage_counts(st: CleaningStages, groups=ALL_GROUPS) -> DataFrame:

@@ -28,6 +28,7 @@ from tableclean.functions.phone import standardize_phone
 from tableclean.operators.dedup import first_per_key
 from tableclean.plans.cleaning import fill_codes, normalise_state
 from tableclean.session import join_path
+from tableclean.sources.csv import is_missing_path
 
 BATCH_COL = "batch_id"
 TOMBSTONES = "_superseded"
@@ -40,7 +41,9 @@ def _partition_path(base: str, batch_id: int) -> str:
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return None
 
 

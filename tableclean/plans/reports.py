@@ -77,7 +77,12 @@ def column_profile_df(named: Sequence[tuple[str, DataFrame]]) -> DataFrame:
                      F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
                      .alias("nulls"),
                      F.count("value").alias("distinct_values"))
-                .select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values"))
+                .withColumnRenamed("column_name", "__column"))
+        # Starting from the column names keeps the columns of an empty table, with zeros.
+        columns = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, df.columns))).alias("column_name"))
+        prof = (columns.join(prof, columns["column_name"] == prof["__column"], "left")
+                .select(F.lit(name).alias("table_name"), "column_name",
+                        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "distinct_values")]))
         out = prof if out is None else out.unionByName(prof)
     return out
 
@@ -242,18 +247,14 @@ def identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return connected_components(nodes, "fellow_id", ["email", "phone_std"])
 
 
-def responses_remap_to_survivor_df(st: CleaningStages, max_hops: int = 32) -> DataFrame:
+def responses_remap_to_survivor_df(st: CleaningStages) -> DataFrame:
     removed = identity_removals_df(st).select(F.col("fellow_id").alias("from_id"),
                                                F.col("matched_fellow_id").alias("to_id"))
-    # Follow clash pointers until every target is a kept fellow.
-    hops = removed
-    for _ in range(max_hops):
-        step = hops.join(removed.select(F.col("from_id").alias("__mid"), F.col("to_id").alias("__next")),
-                         hops["to_id"].eqNullSafe(F.col("__mid")), "left")
-        unresolved = step.where(F.col("__mid").isNotNull()).limit(1).count()
-        hops = step.select("from_id", F.coalesce("__next", "to_id").alias("to_id")).checkpoint()
-        if unresolved == 0:
-            break
+    # Two hops reach a kept fellow: the match of an email clash can itself only be
+    # removed by phone, and the match of a phone clash is always kept.
+    again = removed.select(F.col("from_id").alias("__mid"), F.col("to_id").alias("__next"), F.lit(True).alias("__removed"))
+    hops = (removed.join(again, removed["to_id"].eqNullSafe(again["__mid"]), "left")
+            .select("from_id", F.when(F.col("__removed"), F.col("__next")).otherwise(F.col("to_id")).alias("to_id")))
     kept = st.final.select(F.col("fellow_id").alias("__kept"), F.lit(True).alias("__is_kept"))
     clean = st.survey_clean.select("src_row", "fellow_id", "week")
     a = clean.join(kept, clean["fellow_id"].eqNullSafe(kept["__kept"]), "left")

@@ -26,7 +26,8 @@ class MissingInput(FileNotFoundError):
     """An input path that names no file."""
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
+    """Whether a read failed because the path doesn't exist."""
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     name = cond() if cond else None
     return name == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
@@ -49,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     try:
         df = reader.csv(path)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if is_missing_path(err):
             raise MissingInput(f"{label or 'input'} file not found: {path}") from err
         raise
     tokens = list(NULL_TOKENS)

@@ -27,15 +27,20 @@ from tableclean.functions.phone import standardize_phone
 from tableclean.functions.text import utc_date
 from tableclean.operators.dedup import first_per_key, latest_per_key
 from tableclean.session import join_path
+from tableclean.sources.csv import is_missing_path
 
 KEYS = ("fellow_id", "week")
 BATCH_COL = "batch_id"
+# A file may land long after newer ones; Spark skips files older than this, measured from the newest seen.
+ANY_AGE = "36500d"
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col(BATCH_COL) < batch_id)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return None
 
 
@@ -88,7 +93,7 @@ def survey_source(spark: SparkSession, source_dir: str, schema: StructType,
                   files_per_trigger: int = 1) -> DataFrame:
     """Raw survey files in ``source_dir`` as a stream, oldest files first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+            .option("maxFileAge", ANY_AGE).parquet(source_dir))
 
 
 def start_survey_cleaning(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

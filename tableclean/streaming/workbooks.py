@@ -19,6 +19,8 @@ from pyspark.sql.utils import AnalysisException
 
 from tableclean.session import join_path
 from tableclean.sources import xlsx
+from tableclean.sources.csv import is_missing_path
+from tableclean.streaming.survey import ANY_AGE
 
 BATCH_COL = "batch_id"
 
@@ -48,8 +50,9 @@ class WorkbookBatchWriter:
             loaded = (spark.read.parquet(self.rows_dir).where(F.col(BATCH_COL) < batch_id)
                       .select("path").distinct())
             files = files.join(loaded, "path", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
         files = files.persist()
         xlsx.read_workbooks(files).write.mode("overwrite").parquet(
             join_path(self.rows_dir, f"{BATCH_COL}={batch_id}"))
@@ -64,7 +67,7 @@ def start_workbook_ingest(spark: SparkSession, landing_dir: str, out_dir: str, c
     """Start picking up ``*.xlsx`` files under ``landing_dir`` (oldest first)."""
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
               .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger)
-              .load(landing_dir))
+              .option("maxFileAge", ANY_AGE).load(landing_dir))
     writer = WorkbookBatchWriter(out_dir, relative_to=landing_dir if relative_paths else None)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

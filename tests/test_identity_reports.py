@@ -78,5 +78,10 @@ def test_long_chain_settles_in_few_rounds(spark):
         phone = f"p{(i + 1) // 2}" if i % 2 == 0 else f"p{(i + 1) // 2}"
         rows.append((f"n{i:02d}", email, phone))
     df = spark.createDataFrame(rows, "fellow_id string, email string, phone_std string")
-    got = connected_components(df, "fellow_id", ["email", "phone_std"], max_rounds=10).collect()
+    got = connected_components(df, "fellow_id", ["email", "phone_std"]).collect()
     assert {r.cluster_id for r in got} == {"n00"} and {r.cluster_size for r in got} == {40}
+
+
+def test_profile_of_an_empty_table(spark):
+    got = reports.column_profile_df([("t", spark.createDataFrame([], "a long, b string"))]).collect()
+    assert {tuple(r) for r in got} == {("t", "a", 0, 0, 0), ("t", "b", 0, 0, 0)}

@@ -148,3 +148,23 @@ def test_roster_merge(spark, sf_small):
     merge.merge_roster_batch(spark, target, raw.where(F.col("src_row") >= 40), 2)
     got = merge.read_roster(spark, target).select(*raw.columns)
     assert _rows(got) == _rows(clean_roster(spark, sf_small))
+
+
+def test_a_file_older_than_those_seen_is_still_read(spark, tmp_path):
+    landing, out, state = (str(tmp_path / name) for name in ("landing", "out", "state"))
+    for number, age_days in ((1, 0), (2, 40)):
+        spark.range(number).coalesce(1).write.mode("append").parquet(landing)
+        newest = max((p for p in (tmp_path / "landing").glob("part-*")), key=os.path.getmtime)
+        then = os.path.getmtime(newest) - age_days * 86_400
+        os.utime(newest, (then, then))
+        stream = ss.survey_source(spark, landing, spark.range(1).schema)
+        stream.writeStream.option("checkpointLocation", state).trigger(availableNow=True).start(
+            out, format="parquet").awaitTermination()
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_unreadable_history_is_an_error(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("not a parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        merge.live_rows(spark, str(tmp_path)).count()
+    assert merge.live_rows(spark, str(tmp_path / "missing")) is None
