@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tableclean.session import shared_dir
 
 SAMPLE = 8192
-CELL = 4096
+LIST = 8192
+CELL = 16384
 QUERY_CELL = 512
 BLOCK = 16
 SURENESS = 2.1  # how many standard errors a partial distance must exceed the bound by
@@ -56,7 +57,7 @@ class Index:
         self.longest = longest
         self.rotation = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
         points = self.lift(sample)
-        n_lists = int(np.clip(n_rows // 2048, 1, min(1024, len(points))))
+        n_lists = int(np.clip(n_rows // LIST, 1, min(1024, len(points))))
         self.centres = points[rng.choice(len(points), n_lists, replace=False)]
         for _ in range(10):
             near = self.lists(points, 1)[:, 0]
