@@ -190,12 +190,6 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = (signed.join(same, "digest").where("doc_id = first").select("doc_id", "left", "right"))
     tables = candidate_tables(distinct).checkpoint()
 
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = _hasher()
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "tokens": [t.tobytes() for t in shingle_sets(batch["text"].tolist(), hasher)]})
-
     wanted = tables.select("doc_id").distinct()
     if wanted.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
