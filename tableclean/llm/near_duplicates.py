@@ -12,8 +12,10 @@ independent tables need. A pair at the threshold shares a table with probability
 Groups of candidates are not expanded into all pairs. Equal sets are merged first. Then each group is
 compared with one of its members, a different one in every round, and members already known to be
 connected are not compared again. When the groups still apart are small, or a round finds nothing new,
-their members are compared with each other. Links are decided on full sets, and components settle by passing
-on the smallest id. Every round is checkpointed to the shared folder.
+their members are compared with each other. A comparison starts with parity sketches: every shingle that
+only one of two sets holds flips one bit, so sketches that differ in too many bits prove a pair too
+different, and its sets are never fetched. Links are decided on full sets, and components settle by
+passing on the smallest id. Every round is checkpointed to the shared folder.
 
 Odd input: null, empty and blank texts have no shingles and are linked with nothing; rows with a
 null doc_id are left out; rows that share a doc_id are one document, linked by any of their texts.
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableclean.llm.word_hashes import WordHasher, mix, separators
@@ -37,6 +39,7 @@ PERCENT = 75
 SIDE = 12
 BAND = 2
 MAX_BROADCAST_ROWS = 2_000_000
+SKETCH = 8  # 64-bit words of a parity sketch
 PAIRS_PER_ENTRY = 40  # groups up to about this size are compared pair by pair
 
 
@@ -69,15 +72,17 @@ def shingle_sets(texts: list[str | None], hasher: WordHasher) -> Iterator[np.nda
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document row: doc_id, n_shingles, digest of the set, and its bands left and right."""
+    """Per document row: doc_id, n_shingles, digest and sketch of the set, and its bands left and right."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = _hasher()
         rng = np.random.default_rng(20)
         seeds = rng.integers(1, 1 << 63, 2 * SIDE * BAND, dtype=np.uint64)
         for batch in batches:
-            sizes, digests, bands = [], [], []
+            sizes, digests, bands, sketches = [], [], [], []
             for tokens in shingle_sets(batch["text"].tolist(), hasher):
                 sizes.append(len(tokens))
+                odd = np.bincount((tokens % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                 if not len(tokens):
                     digests.append(None)
                     bands.append(np.empty(0, np.int64))
@@ -89,11 +94,11 @@ def signatures(docs: DataFrame) -> DataFrame:
                     keys = mix(least[:, 0] + mix(least[:, 1]))
                 digests.append(b"".join(x.tobytes() for x in twice))
                 bands.append(keys.view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests,
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "sketch": sketches,
                                 "left": [b[:SIDE] for b in bands], "right": [b[SIDE:] for b in bands]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, digest binary, left array<long>, right array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, sketch array<long>, left array<long>, right array<long>")
 
 
 def candidate_tables(signed: DataFrame) -> DataFrame:
@@ -115,6 +120,12 @@ def candidate_tables(signed: DataFrame) -> DataFrame:
     return keys.join(company, "key", "left_semi")
 
 
+def may_link(a: Column, b: Column) -> Column:
+    """False only for sets (n_shingles, sketch) that provably differ in too many shingles to be linked."""
+    differ = sum(F.bit_count(a["sketch"][k].bitwiseXOR(b["sketch"][k])) for k in range(SKETCH))
+    return differ * (100 + PERCENT) <= (a["n_shingles"] + b["n_shingles"]) * (100 - PERCENT)
+
+
 def verify_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,8 +158,11 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def link_candidates(tables: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar members of each table entry's group."""
+def link_candidates(tables: DataFrame, sets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar members of each table entry's group.
+
+    ``sketches`` holds doc_id and set, the struct that ``may_link`` compares.
+    """
     links, turn = None, 0
     entries = tables.withColumn("component", F.col("doc_id"))
     while True:
@@ -161,8 +175,11 @@ def link_candidates(tables: DataFrame, sets: DataFrame) -> DataFrame:
             break
         # The same order of members in every group, so that overlapping groups choose the same leader.
         order = F.col("doc_id") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
-        leaders = entries.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("leader"))
-        pairs = (entries.join(leaders, "key").where(F.col("component") != F.col("leader.component"))
+        leaders = (entries.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("leader"))
+                   .join(sketches.select(F.col("doc_id").alias("_id"), F.col("set").alias("leader_set")),
+                         F.col("leader.doc_id") == F.col("_id")))
+        pairs = (entries.join(sketches, "doc_id").join(leaders, "key")
+                 .where((F.col("component") != F.col("leader.component")) & may_link(F.col("set"), F.col("leader_set")))
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
         found = verify_pairs(pairs, sets).checkpoint()
         if found.isEmpty():
@@ -172,9 +189,10 @@ def link_candidates(tables: DataFrame, sets: DataFrame) -> DataFrame:
         entries = (tables.join(labels, "doc_id", "left")
                    .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
         turn += 1
-    a, b = entries.alias("a"), entries.alias("b")
+    sketched = entries.join(sketches, "doc_id")
+    a, b = sketched.alias("a"), sketched.alias("b")
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                   & (F.col("a.component") != F.col("b.component")))
+                   & (F.col("a.component") != F.col("b.component")) & may_link(F.col("a.set"), F.col("b.set")))
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     last = verify_pairs(rest, sets)
     return last if links is None else links.unionByName(last)
@@ -187,7 +205,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     signed = signatures(docs).checkpoint()
     same = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = signed.join(same, "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b")
-    distinct = (signed.join(same, "digest").where("doc_id = first").select("doc_id", "left", "right"))
+    distinct = (signed.join(same, "digest").where("doc_id = first")
+                .select("doc_id", "left", "right", F.struct("n_shingles", "sketch").alias("set")))
     tables = candidate_tables(distinct).checkpoint()
 
     wanted = tables.select("doc_id").distinct()
@@ -201,7 +220,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
                                 "tokens": [t.tobytes() for t in shingle_sets(batch["text"].tolist(), hasher)]})
 
     sets = docs.join(wanted, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary").checkpoint()
-    links = link_candidates(tables, sets).unionByName(copies)
+    links = link_candidates(tables, sets, distinct.select("doc_id", "set")).unionByName(copies)
     joined = components(links)
     sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     smallest = F.coalesce("component_id", "doc_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tableclean.llm import near_duplicates
 from tests.llm.odd_rows import made_up_docs, made_up_texts
@@ -61,3 +62,15 @@ def test_empty_and_null_ids(spark):
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
     nulls = docs.selectExpr("CAST(NULL AS LONG) AS doc_id", "text")
     assert near_duplicates.find_near_duplicates(nulls).count() == 0
+
+
+def test_sketches_keep_every_similar_pair(spark):
+    texts = chained_texts()
+    sets = near_duplicates.signatures(made_up_docs(spark, texts)).select("doc_id", F.struct("n_shingles", "sketch").alias("set"))
+    a, b = sets.alias("a"), sets.alias("b")
+    rows = (a.join(b, F.col("a.doc_id") < F.col("b.doc_id"))
+            .select("a.doc_id", "b.doc_id", near_duplicates.may_link(F.col("a.set"), F.col("b.set"))).collect())
+    kept = {(i, j) for i, j, near in rows if near}
+    full = [shingles(t) for t in texts]
+    similar = {(i, j) for i, j, _ in rows if 100 * len(full[i] & full[j]) >= 75 * len(full[i] | full[j])}
+    assert similar and similar <= kept and len(kept) < len(rows)
