@@ -11,7 +11,7 @@ independent tables need. A pair at the threshold shares a table with probability
 
 Groups of candidates are not expanded into all pairs. Equal sets are merged first. Then each group is
 compared with one of its members, a different one in every round, and members already known to be
-connected are not compared again. When the groups still apart are small, or a round finds nothing new,
+connected are not compared again. When the groups still apart are small, or a round connects few more,
 their members are compared with each other. A comparison starts with parity sketches: every shingle that
 only one of two sets holds flips one bit, so sketches that differ in too many bits prove a pair too
 different, and its sets are never fetched. Links are decided on full sets, and components settle by
@@ -163,7 +163,15 @@ def link_candidates(tables: DataFrame, sets: DataFrame, sketches: DataFrame) ->
 
     ``sketches`` holds doc_id and set, the struct that ``may_link`` compares.
     """
-    links, turn = None, 0
+    def by_document(entries: DataFrame) -> DataFrame:
+        """One row per document with its table keys, so that joins on doc_id move each document once."""
+        return entries.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+
+    def with_sets(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a")
+                .join(sketches.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b"))
+
+    links, turn, settled = None, 0, False
     entries = tables.withColumn("component", F.col("doc_id"))
     while True:
         # Groups whose members are all connected are done.
@@ -171,25 +179,26 @@ def link_candidates(tables: DataFrame, sets: DataFrame, sketches: DataFrame) ->
         entries = entries.join(apart, "key", "left_semi").checkpoint()
         sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
         work = sizes.agg(F.sum("n").alias("entries"), F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs")).first()
-        if not work["entries"] or work["pairs"] <= PAIRS_PER_ENTRY * work["entries"]:
+        if settled or not work["entries"] or work["pairs"] <= PAIRS_PER_ENTRY * work["entries"]:
             break
         # The same order of members in every group, so that overlapping groups choose the same leader.
         order = F.col("doc_id") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id")
-        leaders = (entries.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("leader"))
-                   .join(sketches.select(F.col("doc_id").alias("_id"), F.col("set").alias("leader_set")),
-                         F.col("leader.doc_id") == F.col("_id")))
-        pairs = (entries.join(sketches, "doc_id").join(leaders, "key")
-                 .where((F.col("component") != F.col("leader.component")) & may_link(F.col("set"), F.col("leader_set")))
+        leaders = entries.groupBy("key").agg(F.min(F.struct(order.alias("order"), "doc_id", "component")).alias("leader"))
+        pairs = (entries.join(leaders, "key").where(F.col("component") != F.col("leader.component"))
                  .select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-        found = verify_pairs(pairs, sets).checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        entries = (tables.join(labels, "doc_id", "left")
-                   .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
+        near = with_sets(pairs).where(may_link(F.col("x"), F.col("y"))).select("a", "b")
+        found = verify_pairs(near, sets).checkpoint()
+        n_found = found.count()
+        # Once leaders connect hardly anything, the links still missing are few.
+        settled = n_found * 100 < entries.select("doc_id").distinct().count()
+        if n_found:
+            links = found if links is None else links.unionByName(found)
+            entries = (by_document(entries).join(components(links), "doc_id", "left")
+                       .select("doc_id", F.coalesce("component_id", "doc_id").alias("component"), F.explode("keys").alias("key")))
         turn += 1
-    sketched = entries.join(sketches, "doc_id")
+    own = entries.select("doc_id", "component").distinct()
+    sketched = (by_document(entries).join(own, "doc_id").join(sketches, "doc_id")
+                .select("doc_id", "component", "set", F.explode("keys").alias("key")))
     a, b = sketched.alias("a"), sketched.alias("b")
     rest = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                    & (F.col("a.component") != F.col("b.component")) & may_link(F.col("a.set"), F.col("b.set")))
