@@ -174,3 +174,10 @@ def test_skipped_workbooks_are_recorded(spark, sf_small):
     skipped = [s["value"] for s in result.record["steps"] if s["step"] == "survey_skipped"]
     assert len(skipped) == 1 and "bad.xlsx (missing week)" in skipped[0]
     assert result.record["rows_in"]["survey"] == 1
+
+
+def test_csv_weeks_stay_numbers_beside_odd_values(spark, tmp_path):
+    path = tmp_path / "survey.csv"
+    path.write_text("fellow_id,week,src_row\na,9.0,1\na,10.0,2\na,soon,3\na,,4\na, 7 ,5\n")
+    rows = run.load_input(spark, str(path), "survey").orderBy("src_row").collect()
+    assert [r.week for r in rows] == [9, 10, None, None, 7]
