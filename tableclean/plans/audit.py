@@ -213,8 +213,8 @@ def issue_report_df(st: CleaningStages) -> DataFrame:
     return issue_report_from_summary(audit_summary(st))
 
 
-def render_issues(summary) -> list[str]:
-    """The findings' messages, in order, from a collected audit summary row."""
+def render_issues(summary) -> list[tuple[str, str]]:
+    """The findings, in order, as (table, message), from a collected audit summary row."""
     values = summary.asDict()
     values["survey_phones_lost"] = values["survey_phones_present"] - values["survey_phones_standardised"]
     out = []
@@ -225,10 +225,19 @@ def render_issues(summary) -> list[str]:
         msg = template.format(n=n, **values)
         if rule == "phone_yield" and values["survey_phones_lost"] > 0:
             msg += PHONE_LOST_SUFFIX.format(**values)
-        out.append(msg)
+        out.append((table, msg))
     return out
 
 
+def issue_report_rules_df(st: CleaningStages) -> DataFrame:
+    """Every check behind the findings with its count, reported or not."""
+    rules = [F.struct(F.lit(i).cast("bigint").alias("position"), F.lit(table).alias("table_name"),
+                      F.lit(rule).alias("rule"), (F.col(n_col) if n_col else F.lit(None)).cast("bigint").alias("n"),
+                      (F.lit(True) if always else F.col(n_col) > 0).alias("reported"))
+             for i, (table, rule, n_col, always, _) in enumerate(ISSUE_MESSAGES, start=1)]
+    return audit_summary(st).select(F.inline(F.array(*rules)))
+
+
 def issue_report_from_summary(w: DataFrame) -> DataFrame:
     """The ordered findings built from a one-row audit summary (see ``audit_summary``)."""
     items = []
@@ -342,6 +351,10 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return stage_row_counts_df(CleaningStages.from_dir(spark, base_dir))
 
 
+def issue_report_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return issue_report_rules_df(CleaningStages.from_dir(spark, base_dir))
+
+
 def issue_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ordered findings of a cleaning run with the run log's messages."""
     return issue_report_df(CleaningStages.from_dir(spark, base_dir))

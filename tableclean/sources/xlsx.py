@@ -8,27 +8,31 @@ through the driver.
 
 Layout handled: the first sheet listed in the workbook; row 1 a title, row 2
 the header, data from row 3.  Cells may be shared strings, inline strings,
-numbers, Booleans, cached formula results or errors (null); absent cells are
-null.  Whole numbers are rendered without a trailing '.0'.
+numbers, dates, Booleans, cached formula results or errors (null); absent
+cells are null.  Whole numbers are rendered without a trailing '.0', dates as
+'yyyy-MM-dd HH:mm:ss[.SSS]'.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableclean.sources.csv import NULL_TOKENS
+
 # The decoder runs inside Python tasks; shipping this module with the task
 # means executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,8 +45,22 @@ SURVEY_REQUIRED = ("fellow_id", "week", "phone_number", "email")
 SURVEY_COLUMNS = ("fellow_id", "week", "phone_number", "email", "submitted_at", "rating")
 SURVEY_LONG_COLUMNS = ("week", "rating")
 
+# Types of the survey's columns in workbooks that keep dates, Booleans and numbers as such; others are text.
+SURVEY_TYPES = {"week": "bigint", "rating": "bigint", "submitted_at": "timestamp", "consent": "boolean",
+                "hours": "double", "next_session": "date"}
+NATIVE_COLUMNS = ("fellow_id", "week", "phone_number", "email", "submitted_at", "rating", "reflection",
+                  "consent", "hours", "next_session")
+
+HEADER_ROW = 2
+
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
+# Number formats built into spreadsheet programs that show a date or a time.
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a number format that are shown as they are or only set its look: quoted text, escaped,
+# padding and fill characters, colours and locales (but not elapsed hours, minutes or seconds).
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+
 
 def _column_index(letters: str) -> int:
     n = 0
@@ -87,10 +105,42 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.iter(f"{NS_MAIN}si")]
 
 
-def iter_sheet_rows(content: bytes, max_row: int | None = None) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """Yield (1-based row number, {column index: text}) for the first sheet's rows with values."""
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Cell styles whose number format is a date or time format."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iter(f"{NS_MAIN}numFmt")}
+    styles = root.find(f"{NS_MAIN}cellXfs")
+    dates = set()
+    for i, style in enumerate(styles if styles is not None else ()):
+        fmt = int(style.get("numFmtId", "0"))
+        shown = _FORMAT_LITERALS.sub("", custom[fmt]) if fmt in custom else ""
+        if re.search("[ymdhs]", shown.split(";")[0], re.IGNORECASE) or (fmt not in custom and fmt in _DATE_FORMAT_IDS):
+            dates.add(i)
+    return dates
+
+
+def _date_text(raw: str) -> str | None:
+    """A day number of the 1900 date system as date and time, rounded to the millisecond."""
+    try:
+        days = Decimal(raw)
+        # Day 60 is 29 February 1900, which never was; earlier days count from one day later.
+        start = dt.datetime(1899, 12, 30) if days >= 60 else dt.datetime(1899, 12, 31)
+        moment = start + dt.timedelta(milliseconds=int((days * 86_400_000).to_integral_value()))
+    except (InvalidOperation, OverflowError, ValueError):
+        return None
+    return moment.isoformat(sep=" ", timespec="milliseconds" if moment.microsecond else "seconds")
+
+
+def iter_sheet_rows(content: bytes, max_row: int | None = None) -> Iterator[tuple[int, dict[int, tuple]]]:
+    """Yield (1-based row number, {column index: (kind, text)}) for the first sheet's rows with cells.
+
+    Kinds are 'text', 'number', 'date', 'boolean' and 'error'.
+    """
     z = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(z)
+    dates = _date_styles(z)
     with z.open(_first_sheet_path(z)) as fh:
         next_row = 1
         for _, elem in ET.iterparse(fh, events=("end",)):
@@ -101,7 +151,7 @@ def iter_sheet_rows(content: bytes, max_row: int | None = None) -> Iterator[tupl
             next_row = row_no + 1
             if max_row is not None and row_no > max_row:
                 break
-            cells: dict[int, str | None] = {}
+            cells: dict[int, tuple] = {}
             next_col = 0
             for c in elem.iter(f"{NS_MAIN}c"):
                 ref = c.get("r")
@@ -114,102 +164,144 @@ def iter_sheet_rows(content: bytes, max_row: int | None = None) -> Iterator[tupl
                     is_ = c.find(f"{NS_MAIN}is")
                     if is_ is None:
                         continue
-                    cells[col] = _text_of(is_)
+                    cells[col] = ("text", _text_of(is_))
                 elif v is None or v.text is None:
                     continue
                 elif kind == "s":
-                    cells[col] = shared[int(v.text)]
+                    cells[col] = ("text", shared[int(v.text)])
                 elif kind in ("str", "d"):
-                    cells[col] = v.text
+                    cells[col] = ("text", v.text)
                 elif kind == "b":
-                    cells[col] = "TRUE" if v.text.strip() == "1" else "FALSE"
+                    cells[col] = ("boolean", "TRUE" if v.text.strip() == "1" else "FALSE")
                 elif kind == "e":
-                    cells[col] = None
+                    cells[col] = ("error", None)
+                elif int(c.get("s", "0")) in dates:
+                    cells[col] = ("date", _date_text(v.text))
                 else:
-                    cells[col] = _number_text(v.text)
+                    cells[col] = ("number", _number_text(v.text))
             elem.clear()
             if cells:
                 yield row_no, cells
 
 
-def read_header(content: bytes, header_row: int = 2) -> list[str]:
-    """Header cells of the first sheet, in column order."""
-    for row_no, cells in iter_sheet_rows(content, max_row=header_row):
-        if row_no == header_row:
-            return [cells[k] for k in sorted(cells) if cells[k] is not None]
-    return []
+def _header(cells: dict[int, tuple]) -> dict[str, int]:
+    """Column index of each header name, the first one if a name repeats."""
+    names: dict[str, int] = {}
+    for k in sorted(cells):
+        if cells[k][1] is not None:
+            names.setdefault(cells[k][1], k)
+    return names
 
 
-def decode_rows(content: bytes, columns: Sequence[str], required: Sequence[str],
-                header_row: int = 2) -> Iterator[tuple[int, list[str | None]]]:
-    """Data rows below the header, mapped by header name to ``columns``.
+def read_header(content: bytes) -> dict[str, int]:
+    """Header names of the first sheet with their column indexes."""
+    for row_no, cells in iter_sheet_rows(content, max_row=HEADER_ROW):
+        if row_no == HEADER_ROW:
+            return _header(cells)
+    return {}
 
-    Yields nothing when the header lacks any of ``required``.
-    """
-    position: dict[str, int] = {}
-    rows = iter_sheet_rows(content)
-    for row_no, cells in rows:
-        if row_no < header_row:
-            continue
-        if row_no == header_row:
-            for k in sorted(cells):
-                name = cells[k]
-                if name is not None and name not in position:
-                    position[name] = k
-            if any(r not in position for r in required):
-                return
-            continue
-        if not position:
-            return
-        yield row_no, [cells.get(position[c]) if c in position else None for c in columns]
-
-
-def rows_schema(columns: Sequence[str]) -> T.StructType:
-    return T.StructType([T.StructField("path", T.StringType()), T.StructField("sheet_row", T.LongType())]
-                        + [T.StructField(c, T.StringType()) for c in columns])
 
+CELLS_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("sheet_row", T.LongType()),
+    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("kinds", T.MapType(T.StringType(), T.StringType()))])
 
-def read_workbooks(binary: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
-                   required: Sequence[str] = SURVEY_REQUIRED,
-                   long_columns: Sequence[str] = SURVEY_LONG_COLUMNS, header_row: int = 2) -> DataFrame:
-    """Decode binary workbook rows (``path``, ``content``) into one row per data row.
 
-    Columns are ``path``, ``sheet_row`` and ``columns`` as text, except
-    ``long_columns`` which become bigint (null when not a whole number).
-    Workbooks whose header lacks a ``required`` column give no rows.  Workbook
-    contents reach the decoder in Arrow batches; bound them with
+def workbook_cells(binary: DataFrame, required: Sequence[str] = SURVEY_REQUIRED) -> DataFrame:
+    """Decode binary workbook rows (``path``, ``content``): ``cells`` and their ``kinds`` by header name.
+
+    Row 2 of each workbook stands for its header (``cells`` holds the column indexes) and comes even
+    where there is none.  Data rows follow only where the header has every ``required`` column.
+    Workbook contents reach the decoder in Arrow batches; bound them with
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (set by ``get_session``).
     """
-    columns, required = list(columns), list(required)
-    schema = rows_schema(columns)
+    required = set(required)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                for row_no, values in decode_rows(bytes(content), columns, required, header_row):
-                    out.append([path, row_no, *values])
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                content = bytes(content)
+                header = read_header(content)
+                out = [(path, HEADER_ROW, {name: str(k) for name, k in header.items()}, {})]
+                if required <= header.keys():
+                    for row_no, cells in iter_sheet_rows(content):
+                        if row_no > HEADER_ROW:
+                            named = {name: cells[k] for name, k in header.items() if k in cells}
+                            out.append((path, row_no, {n: text for n, (_, text) in named.items()},
+                                        {n: kind for n, (kind, _) in named.items()}))
+                yield pd.DataFrame(out, columns=CELLS_SCHEMA.fieldNames())
 
-    rows = binary.select("path", "content").mapInPandas(decode, schema)
-    return rows.withColumns({c: F.col(c).try_cast("bigint") for c in long_columns})
+    return binary.select("path", "content").mapInPandas(decode, CELLS_SCHEMA)
 
 
-def workbook_headers(binary: DataFrame, required: Sequence[str] = SURVEY_REQUIRED,
-                     header_row: int = 2) -> DataFrame:
+def read_workbooks(binary: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS,
+                   required: Sequence[str] = SURVEY_REQUIRED,
+                   long_columns: Sequence[str] = SURVEY_LONG_COLUMNS) -> DataFrame:
+    """One row per data row: ``path``, ``sheet_row`` and ``columns`` as text.
+
+    ``long_columns`` become bigint (null when not a whole number).  Workbooks
+    whose header lacks a ``required`` column give no rows.
+    """
+    cells = workbook_cells(binary, required).where(F.col("sheet_row") > HEADER_ROW)
+    return cells.select("path", "sheet_row", *[
+        (F.col("cells")[c].try_cast("bigint") if c in long_columns else F.col("cells")[c]).alias(c)
+        for c in columns])
+
+
+def submission_time(text: Column, kind: Column) -> Column:
+    """Time of a date cell, or of text of the exact form 'yyyy-MM-dd HH:mm:ss', in UTC; all else is null."""
+    exact = (kind == "text") & text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when((kind == "date") | exact, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def typed_columns(columns: Sequence[str], types: Mapping[str, str] = SURVEY_TYPES) -> list[Column]:
+    """``columns`` of decoded cells by ``types``: dates from date cells, Booleans from Boolean cells.
+
+    Other columns are text, null where the text is a missing-value token.
+    """
+    out = []
+    for name in columns:
+        text, kind, to = F.col("cells")[name], F.col("kinds")[name], types.get(name)
+        if to == "timestamp":
+            value = submission_time(text, kind)
+        elif to == "date":
+            value = F.when(kind == "date", F.substring(text, 1, 10).try_cast("date"))
+        elif to == "boolean":
+            value = F.when(kind == "boolean", text == "TRUE")
+        elif to == "double":
+            value = F.when(kind == "number", text.try_cast("double"))
+        elif to:
+            value = text.try_cast(to)
+        else:
+            value = F.when(~text.isin(list(NULL_TOKENS)), text)
+        out.append(value.alias(name))
+    return out
+
+
+def read_typed_workbooks(binary: DataFrame, columns: Sequence[str] = NATIVE_COLUMNS) -> DataFrame:
+    """One row per data row of each accepted workbook: ``path``, ``sheet_row`` and typed ``columns``."""
+    return (workbook_cells(binary).where(F.col("sheet_row") > HEADER_ROW)
+            .select("path", "sheet_row", *typed_columns(columns)))
+
+
+def workbook_headers(binary: DataFrame, required: Sequence[str] = SURVEY_REQUIRED) -> DataFrame:
     """Per workbook: required header names it lacks, extra header names, and acceptance."""
-    required = list(required)
     schema = T.StructType([T.StructField("path", T.StringType()),
                            T.StructField("header", T.ArrayType(T.StringType()))])
 
     def headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             yield pd.DataFrame({"path": pdf["path"],
-                                "header": [read_header(bytes(c), header_row) for c in pdf["content"]]})
+                                "header": [list(read_header(bytes(c))) for c in pdf["content"]]})
 
     h = binary.select("path", "content").mapInPandas(headers, schema)
+    return check_headers(h, required)
+
+
+def check_headers(headers: DataFrame, required: Sequence[str] = SURVEY_REQUIRED) -> DataFrame:
+    """Per workbook (``path``, ``header`` names): missing and extra names, and acceptance."""
     req = F.array(*[F.lit(r) for r in required])
-    return h.select(
+    return headers.select(
         "path",
         F.array_sort(F.array_except(req, F.col("header"))).alias("missing_columns"),
         F.array_sort(F.array_except(F.col("header"), req)).alias("extra_columns"),

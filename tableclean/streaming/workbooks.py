@@ -78,13 +78,16 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of every workbook loaded so far (empty, with the row schema, before the first file)."""
     try:
         return spark.read.parquet(join_path(out_dir, "rows")).drop(BATCH_COL)
-    except AnalysisException:
-        empty = spark.createDataFrame([], xlsx.rows_schema(xlsx.SURVEY_COLUMNS))
-        return empty.withColumns({c: F.col(c).try_cast("bigint") for c in xlsx.SURVEY_LONG_COLUMNS})
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return xlsx.read_workbooks(spark.createDataFrame([], "path string, content binary"))
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
     try:
         return spark.read.parquet(join_path(out_dir, "rejected")).drop(BATCH_COL)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return spark.createDataFrame([], "path string, missing_columns array<string>")

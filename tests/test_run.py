@@ -171,8 +171,8 @@ def test_skipped_workbooks_are_recorded(spark, sf_small):
     inputs = run.table_inputs(sf_small)
     inputs["survey"] = folder
     result = run.run_cleaning(spark, inputs, os.path.join(work, "out"))
-    skipped = [s["value"] for s in result.record["steps"] if s["step"] == "survey_skipped"]
-    assert len(skipped) == 1 and "bad.xlsx (missing week)" in skipped[0]
+    skipped = spark.read.json(os.path.join(result.output_dir, run.REJECTED_NAME)).collect()
+    assert [(os.path.basename(r.path), r.missing_columns) for r in skipped] == [("bad.xlsx", ["week"])]
     assert result.record["rows_in"]["survey"] == 1
 
 
@@ -181,3 +181,68 @@ def test_csv_weeks_stay_numbers_beside_odd_values(spark, tmp_path):
     path.write_text("fellow_id,week,src_row\na,9.0,1\na,10.0,2\na,soon,3\na,,4\na, 7 ,5\n")
     rows = run.load_input(spark, str(path), "survey").orderBy("src_row").collect()
     assert [r.week for r in rows] == [9, 10, None, None, 7]
+
+
+def _text_file(folder, name, text):
+    path = os.path.join(str(folder), name)
+    with open(path, "w") as fh:
+        fh.write(text)
+
+
+def test_first_row_is_first_by_file_name_and_place(spark, tmp_path):
+    # Made-up centre log; the second file is by far the larger.
+    folder = tmp_path / "log.csv"
+    folder.mkdir()
+    _text_file(folder, "a.csv", "alc_code,note\nA1,first\n")
+    _text_file(folder, "b.csv", "alc_code,note\n" + "".join(f"A1,later {i}\n" for i in range(5000)))
+    rows = run.load_input(spark, str(folder), "ALC log").orderBy("src_row").collect()
+    assert [r.note for r in rows] == ["first", *(f"later {i}" for i in range(5000))]
+
+
+def test_short_csv_rows_are_padded_and_long_ones_fail(spark, tmp_path):
+    _text_file(tmp_path, "short.csv", 'a,b,c\n1\n2,"x,y"\n3,"two\nlines",z\n')
+    rows = run.load_input(spark, str(tmp_path / "short.csv"), "survey").orderBy("src_row")
+    assert [tuple(r)[:3] for r in rows.collect()] == [("1", None, None), ("2", "x,y", None), ("3", "two\nlines", "z")]
+    _text_file(tmp_path, "long.csv", "a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception, match="more fields than the header, starting with: 3"):
+        run.load_input(spark, str(tmp_path / "long.csv"), "survey").count()
+
+
+def test_large_csv_is_split_unless_fields_hold_line_breaks(spark, tmp_path):
+    from tableclean.sources.csv import read_csv
+
+    _text_file(tmp_path, "big.csv", "a,b\n" + "12345,67890\n" * 900_000)
+    df = read_csv(spark, str(tmp_path / "big.csv"))
+    assert df.rdd.getNumPartitions() > 1 and df.count() == 900_000
+
+
+def test_workbooks_keep_all_columns_in_the_written_table(spark, sf_small):
+    from tests.xlsx_builder import build_workbook
+
+    work = _out()
+    folder = os.path.join(work, "survey_workbooks")
+    os.makedirs(folder)
+    # A made-up response with a comment and a column that the library doesn't know.
+    with open(os.path.join(folder, "a.xlsx"), "wb") as fh:
+        fh.write(build_workbook([["export"], ["fellow_id", "week", "phone_number", "email", "reflection", "mood"],
+                                 ["F1", 1, "08030000001", "a@x.org", "all well", "good"]]))
+    inputs = run.table_inputs(sf_small) | {"survey": folder}
+    out = os.path.join(work, "out")
+    run.run_cleaning(spark, inputs, out)
+    written = spark.read.option("header", True).csv(os.path.join(out, run.OUTPUT_TABLES["survey"]))
+    assert written.columns == ["fellow_id", "week", "phone_number", "email", "reflection", "mood", "phone_std"]
+    assert tuple(written.first())[4:] == ("all well", "good", "2348030000001")
+
+
+def test_failed_run_lists_the_inputs_already_loaded(spark, sf_small):
+    out = _out()
+    with pytest.raises(run.RunFailed) as err:
+        run.run_cleaning(spark, run.table_inputs(sf_small) | {"survey": "/nonexistent/survey.csv"}, out)
+    assert [s["step"] for s in err.value.record["steps"]] == ["fellows_raw_rows", "alc_raw_rows"]
+
+
+def test_csv_roster_without_a_column_fails_before_loading(spark, sf_small, tmp_path):
+    _text_file(tmp_path, "fellows.csv", "fellow_id,state\nF1,lagos,too,long\n")
+    with pytest.raises(run.RunFailed, match="fellows_cohort is missing columns") as err:
+        run.run_cleaning(spark, run.table_inputs(sf_small) | {"fellows": str(tmp_path / "fellows.csv")}, _out())
+    assert err.value.record["steps"] == []
