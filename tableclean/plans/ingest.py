@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableclean.functions.phone import standardize_phone
 from tableclean.functions.text import utc_text
-from tableclean.operators.dedup import first_per_key
+from tableclean.operators.dedup import distinct_positions, first_per_key
 from tableclean.plans.cleaning import clean_responses_df
 from tableclean.session import join_path, scratch_path
 from tableclean.sources import tables, xlsx
@@ -21,9 +21,31 @@ def ingest_survey_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     return xlsx.read_workbooks(tables.workbooks(spark, base_dir))
 
 
+def ingest_native_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data rows of workbooks saved by a spreadsheet program, with real dates, Booleans and numbers."""
+    return xlsx.read_typed_workbooks(tables.native_workbooks(spark, base_dir))
+
+
+def survey_date_formats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Submission times of survey rows from every source as one timestamp, with the form they came in."""
+    rows = distinct_positions(tables.survey(spark, base_dir)).select(
+        F.lit(None).cast("string").alias("path"), F.col("src_row").alias("position"),
+        F.lit("table").alias("form"), "submitted_at")
+    books = (tables.workbooks(spark, base_dir).select("path", "content")
+             .unionByName(tables.native_workbooks(spark, base_dir).select("path", "content")))
+    text, kind = F.col("cells")["submitted_at"], F.col("kinds")["submitted_at"]
+    cells = xlsx.workbook_cells(books).where(F.col("sheet_row") > xlsx.HEADER_ROW).select(
+        "path", F.col("sheet_row").alias("position"), F.when(kind == "date", "date_cell").otherwise("text").alias("form"),
+        xlsx.submission_time(text, kind).alias("submitted_at"))
+    both = rows.unionByName(cells)
+    return both.withColumn("form", F.when(F.col("submitted_at").isNotNull(), F.col("form"))).select(*rows.columns)
+
+
 def rejected_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Workbooks whose header lacks a required column, with the missing names."""
-    return (xlsx.workbook_headers(tables.workbooks(spark, base_dir))
+    books = (tables.workbooks(spark, base_dir).select("path", "content")
+             .unionByName(tables.native_workbooks(spark, base_dir).select("path", "content")))
+    return (xlsx.workbook_headers(books)
             .where(~F.col("accepted")).select("path", "missing_columns"))
 
 

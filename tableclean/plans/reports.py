@@ -226,6 +226,31 @@ def weekly_response_rate(spark: SparkSession, base_dir: str, weeks: int = 16) ->
                       (F.coalesce("responded", F.lit(0)) / F.col("roster")).alias("rate"))
 
 
+def centre_scorecard(spark: SparkSession, base_dir: str, weeks: int = 16) -> DataFrame:
+    """Per learning centre: fellows, completion, weeks answered, sessions and job placements.
+
+    Each table is summed up per centre by itself, so no join multiplies another table's rows.
+    """
+    st = CleaningStages.from_dir(spark, base_dir)
+    answered = (st.survey_clean.where(F.col("week").between(1, weeks)).groupBy(F.col("fellow_id").alias("__fid"))
+                .agg(F.count_distinct("week").alias("answered")))
+    fellows = (st.final.join(answered, F.col("fellow_id").eqNullSafe(F.col("__fid")), "left").groupBy("alc_code")
+               .agg(F.count(F.lit(1)).alias("fellows"),
+                    F.count_if(F.col("completion_status") == "Completed").alias("completed"),
+                    F.sum(F.coalesce("answered", F.lit(0))).alias("answered")))
+    sessions = st.log_clean.groupBy("alc_code").agg(F.sum("sessions_held").alias("sessions"))
+    placements = st.engagements_clean.groupBy("alc_code").agg(
+        F.count_if(F.col("engagement_type") == "Job Placement").alias("placements"))
+    parts = (fellows.unionByName(sessions, allowMissingColumns=True)
+             .unionByName(placements, allowMissingColumns=True))
+    totals = parts.groupBy("alc_code").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+        for c in ("fellows", "completed", "answered", "sessions", "placements")])
+    return totals.select("alc_code", "fellows", "completed",
+                         F.try_divide("completed", "fellows").alias("completion_rate"),
+                         F.try_divide("answered", "fellows").alias("mean_weeks_answered"), "sessions", "placements")
+
+
 def fellows_without_contact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final-roster fellows with no valid phone: never answered, or never gave a valid phone."""
     st = CleaningStages.from_dir(spark, base_dir)
@@ -471,3 +496,21 @@ SELECT alc_code, CAST(len(weeks) AS BIGINT) AS reported_weeks,
        list_sort(list_filter(range(1, 17), lambda x: NOT list_contains(weeks, x))) AS missing_weeks
 FROM per
 """
+
+# Plain-SQL statement of the centre scorecard.
+CENTRE_SCORECARD_SQL = f"""
+WITH f AS ({DEDUP_IDENTITIES_SQL}), s AS ({CLEAN_RESPONSES_SQL}), l AS ({CLEAN_WEEKLY_LOG_SQL}),
+e AS ({CLEAN_ENGAGEMENTS_SQL}),
+codes AS (SELECT alc_code FROM f UNION SELECT alc_code FROM l UNION SELECT alc_code FROM e),
+w AS (SELECT f.alc_code, f.completion_status,
+             (SELECT count(DISTINCT week) FROM s
+              WHERE s.fellow_id IS NOT DISTINCT FROM f.fellow_id AND week BETWEEN 1 AND 16) AS weeks FROM f)
+SELECT alc_code, (SELECT count(*) FROM w WHERE w.alc_code = c.alc_code) AS fellows,
+       (SELECT count(*) FROM w WHERE w.alc_code = c.alc_code AND completion_status = 'Completed') AS completed,
+       (SELECT avg(CASE WHEN completion_status = 'Completed' THEN 1.0 ELSE 0.0 END) FROM w
+        WHERE w.alc_code = c.alc_code) AS completion_rate,
+       (SELECT avg(weeks) FROM w WHERE w.alc_code = c.alc_code) AS mean_weeks_answered,
+       (SELECT CAST(coalesce(sum(sessions_held), 0) AS BIGINT) FROM l WHERE l.alc_code = c.alc_code) AS sessions,
+       (SELECT count(*) FROM e WHERE e.alc_code = c.alc_code AND engagement_type = 'Job Placement') AS placements
+FROM codes c
+"""

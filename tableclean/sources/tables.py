@@ -11,6 +11,7 @@ SURVEY = "reflection_survey"
 CENTRE_LOG = "alc_weekly_log"
 ENGAGEMENTS = "employer_engagement"
 WORKBOOKS = "survey_workbooks"
+NATIVE_WORKBOOKS = "native_workbooks"
 
 # Short table names used in audits and run records, keyed by stored table name.
 SHORT_NAMES = {ROSTER: "fellows", CENTRE_LOG: "alc", SURVEY: "survey", ENGAGEMENTS: "employer"}
@@ -39,3 +40,7 @@ def engagements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, WORKBOOKS)
+
+
+def native_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, NATIVE_WORKBOOKS)

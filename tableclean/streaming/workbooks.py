@@ -63,12 +63,18 @@ class WorkbookBatchWriter:
 
 def start_workbook_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                           files_per_trigger: int = 1, available_now: bool = True,
-                          relative_paths: bool = True) -> StreamingQuery:
-    """Start picking up ``*.xlsx`` files under ``landing_dir`` (oldest first)."""
-    stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
-              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger)
-              .option("maxFileAge", ANY_AGE).load(landing_dir))
-    writer = WorkbookBatchWriter(out_dir, relative_to=landing_dir if relative_paths else None)
+                          relative_paths: bool = True, stored: bool = False) -> StreamingQuery:
+    """Start picking up ``*.xlsx`` files under ``landing_dir`` (oldest first).
+
+    With ``stored``, the folder holds parquet files of workbooks (``path``, ``content``) instead.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", ANY_AGE)
+    if stored:
+        stream = reader.schema("path string, content binary").parquet(landing_dir)
+    else:
+        stream = (reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.xlsx")
+                  .option("recursiveFileLookup", "true").load(landing_dir))
+    writer = WorkbookBatchWriter(out_dir, relative_to=landing_dir if relative_paths and not stored else None)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

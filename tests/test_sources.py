@@ -83,3 +83,30 @@ def test_csv_missing_path_is_named(spark):
 
     with pytest.raises(MissingInput, match="fellows file not found: /nonexistent/roster.csv"):
         read_csv(spark, "/nonexistent/roster.csv", label="fellows")
+
+
+def test_date_cells_follow_their_number_format(spark):
+    import io
+    import zipfile
+
+    # A made-up workbook; its styles are a date, a number with quoted letters, a built-in date and a colour.
+    book = build_workbook([["title"], [*HEADER, "hours"],
+                           ["F1", 1, "0803", "a@x.org", 45299.4166666667, 4, 2.5],
+                           ["F2", 1, "0803", "N/A", "2024-01-08 10:00", 4, 2.5]])
+    styles = ('<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts>'
+              '<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/><numFmt numFmtId="165" formatCode="0.0&quot; hrs&quot;"/>'
+              '<numFmt numFmtId="166" formatCode="[Red]0.0"/></numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="164"/>'
+              '<xf numFmtId="165"/><xf numFmtId="22"/><xf numFmtId="166"/></cellXfs></styleSheet>')
+    rows = {}
+    for style in range(5):
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                text = old.read(name).decode()
+                new.writestr(name, text.replace('<c r="E3"', f'<c r="E3" s="{style}"'))
+            new.writestr("xl/styles.xml", styles)
+        df = xlsx.read_typed_workbooks(_binary(spark, [("a.xlsx", out.getvalue())]), HEADER + ["hours"])
+        first, second = df.withColumn("submitted_at", F.col("submitted_at").cast("string")).orderBy("sheet_row").collect()
+        rows[style] = first.submitted_at
+        assert first.hours == 2.5 and second.email is None and second.submitted_at is None
+    assert rows == {0: None, 1: "2024-01-08 10:00:00", 2: None, 3: "2024-01-08 10:00:00", 4: None}
