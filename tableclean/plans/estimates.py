@@ -9,6 +9,8 @@ on the sketch size (about 1.04 / sqrt(2^lg_k) relative), not on skew.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,14 @@ def approx_response_quantiles(spark: SparkSession, base_dir: str, accuracy: int
 def approx_heavy_phones(spark: SparkSession, base_dir: str, share: float = 0.001) -> DataFrame:
     """Standardised phones in more than ``share`` of cleaned responses with a phone.
 
-    Counts are pre-aggregated per task before the shuffle, so memory per task is
-    bounded by the distinct phones it sees; the threshold keeps only heavy ones.
+    A sketch of fixed size counts the most frequent phones. It tracks ten phones for each that the share
+    allows, which keeps every count within a quarter of the threshold, and never too low.
     """
     clean = CleaningStages.from_dir(spark, base_dir).survey_clean.where(F.col("phone_std").isNotNull())
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    counts = clean.groupBy("phone_std").agg(F.count(F.lit(1)).alias("count_est"))
-    return counts.where(F.col("count_est") > total * F.lit(share))
+    top = F.expr(f"approx_top_k(phone_std, {math.ceil(2 / share)}, {math.ceil(10 / share)})")
+    found = clean.agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+    return (found.select("total", F.inline("top").alias("phone_std", "count_est"))
+            .where(F.col("count_est") > F.col("total") * share).select("phone_std", "count_est"))
 
 
 def approx_duplicate_share(spark: SparkSession, base_dir: str, lg_k: int = 18) -> DataFrame:
