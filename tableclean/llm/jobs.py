@@ -84,10 +84,10 @@ MIX = {
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's chance of being sampled under the target mix, and whether it was."""
+    """How many copies of every document the target mix holds."""
     docs = mixing.add_topic(read(spark, folder, "documents"))
     return mixing.sample_to_mix(docs, MIX).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+        "doc_id", "source", "lang", "topic", "n_tokens", "rate", "copies")
 
 
 def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,22 @@
-"""Mixing sources to target weights: rake token counts to target shares, then sample documents.
+"""Mixing sources to target weights: rake token counts to target shares, then repeat or sample documents.
 
 Targets name the share of tokens that each source, language and topic should have in the training
 mix. Documents are counted into cells, one per combination of the named values. Iterative
 proportional fitting scales the cells' token weights to one set of shares after the other until all
-hold at once. The ratio of fitted to present weight is a cell's sampling rate; rates are scaled so
-that the largest is 1, so the sample is as large as the exact mix allows without repeating texts.
+hold at once. The ratio of fitted to present weight is a cell's rate: how many copies of each of its
+documents the mix holds. Rates are scaled so that the smallest is 1. Every document is then in the mix,
+and those of scarce cells are repeated. Only where that would take more than ``most`` times the tokens
+of the documents is the mix held to this size, and cells that exceed their share by far are sampled.
 
 Only cells take part in the fitting. Their number is the product of the targets' lengths, however
 many documents or different values there are, so the table of rates is small enough to broadcast.
 All steps are built-in column expressions.
 
 Odd input: values without a target, nulls included, belong to ``OTHER``; where ``OTHER`` has no
-target, its documents get probability 0. Shares of values that no document has are spread over the
-others in proportion. Null and empty texts count 0 tokens and share their cell's rate. Sampling
-depends on the doc_id alone (on the text where it is null), so repeated rows are kept or left
-together and a rerun draws the same sample. Other columns pass through.
+target, its documents get rate 0. Shares of values that no document has are spread over the
+others in proportion. Null and empty texts count 0 tokens and share their cell's rate. The
+draw depends on the doc_id alone (on the text where it is null), so repeated rows get equally many
+copies and a rerun draws the same mix. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -79,19 +81,25 @@ def rake(cells: DataFrame, targets: Targets, tolerance: float = 1e-6, sweeps_per
         error = now
 
 
-def sample_to_mix(docs: DataFrame, targets: Targets, seed: int = 1) -> DataFrame:
-    """``docs`` with n_tokens, probability and sampled; the sampled rows have the target mix."""
+def sample_to_mix(docs: DataFrame, targets: Targets, seed: int = 1, most: float = 4.0) -> DataFrame:
+    """``docs`` with n_tokens, rate and copies; each row taken ``copies`` times gives the target mix.
+
+    ``rate`` is the expected number of copies. The mix has at most ``most`` times the tokens of ``docs``.
+    """
     shared_dir(docs.sparkSession)
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    counted = docs.drop("n_tokens", "probability", "sampled").withColumn("n_tokens", tokens)
+    counted = docs.drop("n_tokens", "rate", "copies").withColumn("n_tokens", tokens)
     keys = [f"_{name}" for name in targets]
     placed = counted.select("*", *[_cell(name, shares) for name, shares in targets.items()])
     cells = placed.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"))
-    fitted = rake(cells, targets)
-    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    rates = fitted.withColumn("_rate", rate).withColumn("_top", F.max("_rate").over(Window.partitionBy()))
-    rates = rates.select(*keys, F.when(F.col("_top") > 0, F.col("_rate") / F.col("_top")).otherwise(0.0).alias("probability"))
+    everything = Window.partitionBy()
+    ratio = F.when((F.col("tokens") > 0) & (F.col("weight") > 0), F.col("weight") / F.col("tokens"))
+    rates = (rake(cells, targets).withColumn("_ratio", ratio)
+             .withColumn("_unit", F.greatest(F.min("_ratio").over(everything),
+                                             F.sum("weight").over(everything) / F.sum("tokens").over(everything) / most))
+             .select(*keys, F.coalesce(F.col("_ratio") / F.col("_unit"), F.lit(0.0)).alias("rate")))
     draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text"))
     uniform = F.pmod(draw, F.lit(1 << 52)) / float(1 << 52)
+    whole = F.floor("rate")
     return (placed.join(F.broadcast(rates), keys, "left").drop(*keys)
-            .withColumn("sampled", uniform < F.col("probability")))
+            .withColumn("copies", whole + (uniform < F.col("rate") - whole).cast("long")))

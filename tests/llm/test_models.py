@@ -86,13 +86,25 @@ def test_mix(spark):
     docs = spark.createDataFrame(rows, made_up_docs(spark, []).schema)
     targets = {"source": {"src0": 0.4, mixing.OTHER: 0.6}, "lang": {"en": 0.5, "de": 0.4, "fr": 0.1}}
     mixed = mixing.sample_to_mix(docs, targets).cache()
-    total = mixed.agg(F.sum(F.col("n_tokens") * F.col("probability"))).first()[0]
-    expected = F.sum(F.col("n_tokens") * F.col("probability")) / total
+    total = mixed.agg(F.sum(F.col("n_tokens") * F.col("rate"))).first()[0]
+    expected = F.sum(F.col("n_tokens") * F.col("rate")) / total
     shares = {r[0]: r[1] for r in mixed.groupBy("lang").agg(expected).collect()}
     assert abs(shares["en"] - 5 / 9) < 1e-4 and abs(shares["de"] - 4 / 9) < 1e-4
     assert abs({r[0]: r[1] for r in mixed.groupBy("source").agg(expected).collect()}["src0"] - 0.4) < 1e-4
-    drawn = mixed.where("sampled").agg(F.sum("n_tokens")).first()[0]
+    drawn = mixed.agg(F.sum(F.col("n_tokens") * F.col("copies"))).first()[0]
     assert abs(drawn / total - 1) < 0.05
     odd = mixing.sample_to_mix(mixing.add_topic(made_up_docs(spark)), jobs.MIX)
-    assert odd.count() == made_up_docs(spark).count() and odd.where("probability IS NULL").count() == 0
+    assert odd.count() == made_up_docs(spark).count() and odd.where("rate IS NULL OR copies IS NULL").count() == 0
     assert mixing.sample_to_mix(docs.limit(0), targets).count() == 0
+
+
+def test_mix_repeats_scarce_documents_and_keeps_the_others(spark):
+    rows = [(i, "some words", "en", "src0" if i % 50 == 0 else "src1", None, "clash", "clash") for i in range(5_000)]
+    docs = spark.createDataFrame(rows, made_up_docs(spark, []).schema)
+    targets = {"source": {"src0": 0.3, mixing.OTHER: 0.7}}
+    mixed = mixing.sample_to_mix(docs, targets).cache()
+    assert mixed.where("copies < 1").count() == 0
+    copies = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum("copies")).collect()}
+    assert copies["src1"] == 4_900 and abs(copies["src0"] / 2_100 - 1) < 0.05
+    small = mixing.sample_to_mix(docs, targets, most=1.0).agg(F.sum("copies")).first()[0]
+    assert abs(small / 5_000 - 1) < 0.05
