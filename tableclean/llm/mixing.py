@@ -9,8 +9,8 @@ and those of scarce cells are repeated. Only where that would take more than ``m
 of the documents is the mix held to this size, and cells that exceed their share by far are sampled.
 
 Only cells take part in the fitting. Their number is the product of the targets' lengths, however
-many documents or different values there are, so the table of rates is small enough to broadcast.
-All steps are built-in column expressions.
+many documents or different values there are, so they are fitted in the driver's memory and their rates
+are broadcast. All steps over documents are built-in column expressions.
 
 Odd input: values without a target, nulls included, belong to ``OTHER``; where ``OTHER`` has no
 target, its documents get rate 0. Shares of values that no document has are spread over the
@@ -21,16 +21,22 @@ copies and a rerun draws the same mix. Other columns pass through.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tableclean.session import shared_dir
 
 OTHER = "(other)"
 Targets = Mapping[str, Mapping[str, float]]
 
+# Weights sum to 1; a sweep that moves none of them by this much has come to rest.
+UNCHANGED = 1e-12
+
 # Words that mark a document's topic; the first topic that fits counts.
 TOPICS = (("software", ("icense", "password", "token", "api_key")), ("contact", ("@", "http://", "https://")))
 
@@ -51,34 +57,39 @@ def _cell(name: str, shares: Mapping[str, float]) -> Column:
     return F.when(value.isin([v for v in shares if v != OTHER]), value).otherwise(OTHER).alias(f"_{name}")
 
 
-def rake(cells: DataFrame, targets: Targets, tolerance: float = 1e-6, sweeps_per_round: int = 4) -> DataFrame:
+def rake(cells: DataFrame, targets: Targets, tolerance: float = 1e-6) -> DataFrame:
     """Fit ``weight`` of ``cells`` (columns _name for each target, tokens) to all target shares.
 
-    Stops when every share is met within ``tolerance`` or a round brings it no closer, as happens
-    when the targets contradict each other. Cells without tokens keep weight 0.
+    Sweeps over the targets until every share is met within ``tolerance``. Where targets contradict
+    each other, it ends when the weights no longer change, with a warning that names the shares that
+    are off. Cells without tokens keep weight 0.
     """
-    share = {name: F.lit(0.0) for name in targets}
+    rows = cells.collect()
+    weight = np.array([row["tokens"] for row in rows], dtype=float)
+    weight /= weight.sum() or 1.0
+    sides = []
     for name, shares in targets.items():
-        for value, wanted in shares.items():
-            share[name] = F.when(F.col(f"_{name}") == value, float(wanted)).otherwise(share[name])
-    # One partition holds all cells, so the windows below need no shuffle.
-    fitted, error = cells.coalesce(1).withColumn("weight", F.col("tokens").cast("double")), float("inf")
+        values = sorted({row[f"_{name}"] for row in rows})
+        place = {value: i for i, value in enumerate(values)}
+        at = np.array([place[row[f"_{name}"]] for row in rows], dtype=int)
+        has = np.bincount(at, weight, len(values))
+        wanted = np.array([shares.get(value, 0.0) for value in values]) * (has > 0)
+        sides.append((name, values, at, wanted / (wanted.sum() or 1.0)))
     while True:
-        for _ in range(sweeps_per_round):
-            for name in targets:
-                total = F.sum("weight").over(Window.partitionBy(f"_{name}"))
-                fitted = fitted.withColumn("weight", F.when(total > 0, F.col("weight") * share[name] / total).otherwise(0.0))
-        fitted = fitted.checkpoint().coalesce(1)
-        off = None
-        for name in targets:
-            sums = fitted.groupBy(f"_{name}").agg(F.sum("weight").alias("has"), F.first(share[name]).alias("wanted"))
-            sums = sums.where("has > 0").select(F.lit(name).alias("name"), "has", "wanted")
-            off = sums if off is None else off.unionByName(sums)
-        by_name = off.groupBy("name").agg(F.sum("has").alias("all_has"), F.sum("wanted").alias("all_wanted"))
-        now = off.join(by_name, "name").agg(F.max(F.abs(F.expr("has / all_has - wanted / all_wanted")))).first()[0]
-        if now is None or now < tolerance or now > 0.9 * error:
-            return fitted
-        error = now
+        before = weight
+        for _, values, at, wanted in sides:
+            has = np.bincount(at, weight, len(values))
+            weight = weight * np.divide(wanted, has, out=np.zeros(len(values)), where=has > 0)[at]
+        off = [(name, value, got, share) for name, values, at, wanted in sides
+               for value, got, share in zip(values, np.bincount(at, weight, len(values)), wanted, strict=True)
+               if abs(got - share) >= tolerance]
+        if off and np.abs(weight - before).max() < UNCHANGED:
+            said = ", ".join(f"{name} {value}: {got:.4f} instead of {share:.4f}" for name, value, got, share in off)
+            warnings.warn(f"the documents cannot meet all target shares at once; off are {said}", stacklevel=2)
+            off = []
+        if not off:
+            fitted = [(*row, float(w)) for row, w in zip(rows, weight, strict=True)]
+            return cells.sparkSession.createDataFrame(fitted, StructType([*cells.schema, StructField("weight", DoubleType())]))
 
 
 def sample_to_mix(docs: DataFrame, targets: Targets, seed: int = 1, most: float = 4.0) -> DataFrame:

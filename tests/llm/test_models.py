@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tableclean.llm import jobs, mixing, neighbours, toxicity
@@ -108,3 +109,20 @@ def test_mix_repeats_scarce_documents_and_keeps_the_others(spark):
     assert copies["src1"] == 4_900 and abs(copies["src0"] / 2_100 - 1) < 0.05
     small = mixing.sample_to_mix(docs, targets, most=1.0).agg(F.sum("copies")).first()[0]
     assert abs(small / 5_000 - 1) < 0.05
+
+
+def shares_of(fitted, name):
+    return {r[0]: r[1] for r in fitted.groupBy(f"_{name}").agg(F.sum("weight")).collect()}
+
+
+def test_rake_goes_on_while_it_converges(spark):
+    cells = spark.createDataFrame([("src0", "en", 99_900), ("src0", "de", 100), (mixing.OTHER, "en", 200), (mixing.OTHER, "de", 99_800)],
+                                  "_source string, _lang string, tokens long")
+    fitted = mixing.rake(cells, {"source": {"src0": 0.3, mixing.OTHER: 0.7}, "lang": {"en": 0.35, "de": 0.65}})
+    assert abs(shares_of(fitted, "source")["src0"] - 0.3) < 2e-6 and abs(shares_of(fitted, "lang")["en"] - 0.35) < 2e-6
+
+
+def test_rake_reports_shares_that_contradict_each_other(spark):
+    cells = spark.createDataFrame([("src0", "en", 10), (mixing.OTHER, "de", 10)], "_source string, _lang string, tokens long")
+    with pytest.warns(UserWarning, match="source src0: 0.6000 instead of 0.3000"):
+        mixing.rake(cells, {"source": {"src0": 0.3, mixing.OTHER: 0.7}, "lang": {"en": 0.6, "de": 0.4}})
