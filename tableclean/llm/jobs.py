@@ -75,9 +75,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
-# The mix a training run asks for: shares of tokens by source, language and topic.
+# The mix a training run asks for: shares of tokens by source, language and topic. Each source has its own
+# share, so that none outweighs the others; documents of unknown source or language keep theirs.
 MIX = {
-    "source": {"src0": 0.3, mixing.OTHER: 0.7},
+    "source": {"src0": 0.3, **{f"src{i}": 0.7 / 19 for i in range(1, 20)}},
     "lang": {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
     "topic": {"software": 0.05, "contact": 0.1, mixing.OTHER: 0.85},
 }

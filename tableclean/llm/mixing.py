@@ -13,7 +13,7 @@ many documents or different values there are, so they are fitted in the driver's
 are broadcast. All steps over documents are built-in column expressions.
 
 Odd input: values without a target, nulls included, belong to ``OTHER``; where ``OTHER`` has no
-target, its documents get rate 0. Shares of values that no document has are spread over the
+target, it keeps its present share of the tokens. Only a target of 0 leaves documents out. Shares of values that no document has are spread over the
 others in proportion. Null and empty texts count 0 tokens and share their cell's rate. The
 draw depends on the doc_id alone (on the text where it is null), so repeated rows get equally many
 copies and a rerun draws the same mix. Other columns pass through.
@@ -74,6 +74,11 @@ def rake(cells: DataFrame, targets: Targets, tolerance: float = 1e-6) -> DataFra
         at = np.array([place[row[f"_{name}"]] for row in rows], dtype=int)
         has = np.bincount(at, weight, len(values))
         wanted = np.array([shares.get(value, 0.0) for value in values]) * (has > 0)
+        wanted /= wanted.sum() or 1.0
+        if OTHER in place and OTHER not in shares:
+            present = has[place[OTHER]]
+            wanted *= 1 - present
+            wanted[place[OTHER]] = present
         sides.append((name, values, at, wanted / (wanted.sum() or 1.0)))
     while True:
         before = weight

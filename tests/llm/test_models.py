@@ -126,3 +126,18 @@ def test_rake_reports_shares_that_contradict_each_other(spark):
     cells = spark.createDataFrame([("src0", "en", 10), (mixing.OTHER, "de", 10)], "_source string, _lang string, tokens long")
     with pytest.warns(UserWarning, match="source src0: 0.6000 instead of 0.3000"):
         mixing.rake(cells, {"source": {"src0": 0.3, mixing.OTHER: 0.7}, "lang": {"en": 0.6, "de": 0.4}})
+
+
+def test_values_without_a_target_keep_their_share(spark):
+    cells = spark.createDataFrame([("en", 60), ("de", 30), (mixing.OTHER, 10)], "_lang string, tokens long")
+    fitted = shares_of(mixing.rake(cells, {"lang": {"en": 0.5, "de": 0.5}}), "lang")
+    assert fitted == pytest.approx({"en": 0.45, "de": 0.45, mixing.OTHER: 0.1})
+
+
+def test_mix_job_keeps_documents_without_language_and_levels_sources(spark, sf_odd):
+    mixed = jobs.mix_documents(spark, sf_odd).cache()
+    unknown = mixed.where("lang IS NULL AND n_tokens > 0")
+    assert unknown.where("copies > 0").count() > 0 and unknown.where("rate = 0").count() == 0
+    tokens = [r[0] for r in mixed.where("source LIKE 'src%' AND source != 'src0'").groupBy("source")
+              .agg(F.sum(F.col("n_tokens") * F.col("rate"))).select("sum((n_tokens * rate))").collect()]
+    assert len(tokens) == 19 and max(tokens) < 1.001 * min(tokens)
