@@ -11,7 +11,9 @@ are ignored. Only matches are returned.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,56 +26,21 @@ SAME_SPELLINGS = (
     ("favour", "favor"), ("organisation", "organization"), ("whilst", "while"), ("http", "https"),
 )
 
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including
-without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
-copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial
-portions of the Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
-LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
-EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
-IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR
-THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-fee is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
-INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
-ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
-USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
-OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
-
-_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
-except in compliance with the License. You may obtain a copy of the License at
-http://www.apache.org/licenses/LICENSE-2.0
-Unless required by applicable law or agreed to in writing, software distributed under the License is
-distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
-See the License for the specific language governing permissions and limitations under the License."""
-
-# SPDX identifier and text: full texts and headers, then one-line statements.
-KNOWN_LICENSES = (
-    ("MIT", _MIT),
-    ("MIT", "MIT License\n" + _MIT),
-    ("ISC", _ISC),
-    ("ISC", "ISC License\n" + _ISC),
-    ("Apache-2.0", _APACHE),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Released under CC0 1.0."),
-)
+def _known() -> tuple[tuple[str, str], ...]:
+    """SPDX identifier and text of each row of the table, also under its usual titles and without an appendix."""
+    found = []
+    for line in resources.files("tableclean.llm").joinpath("known_licenses.jsonl").read_text("utf-8").split("\n")[:-1]:
+        row = json.loads(line)
+        terms, end, _ = row["text"].partition("END OF TERMS AND CONDITIONS")
+        for text in (row["text"], *([terms + end, terms] if end else [])):
+            found += [(row["license_id"], text), *[(row["license_id"], f"{title}\n{text}") for title in row["titles"]]]
+    return tuple(found)
+
+
+# Full texts and headers, then one-line statements.
+KNOWN_LICENSES = _known()
 
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?=.*\d{4}|.*\(c\))|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?=.*\d{4}|.*\(c\))|\(c\)|©|all rights reserved\W*$)[^\n]*$"
 
 
 def canonical_text(text: Column) -> Column:
@@ -87,9 +54,8 @@ def canonical_text(text: Column) -> Column:
 
 def license_digests(spark: SparkSession, known: Sequence[tuple[str, str]] = KNOWN_LICENSES) -> DataFrame:
     """One row per known text: digest and license_id; of equal texts the first identifier counts."""
-    rows = F.array(*[F.struct(F.lit(i).alias("n"), F.lit(name).alias("license_id"), F.lit(text).alias("text"))
-                     for i, (name, text) in enumerate(known)])
-    return (spark.range(1).select(F.inline(rows))
+    rows = [(i, name, text) for i, (name, text) in enumerate(known)]
+    return (spark.createDataFrame(rows, "n int, license_id string, text string")
             .groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
             .agg(F.min_by("license_id", "n").alias("license_id")))
 
@@ -99,13 +65,13 @@ def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = KNOWN_LICE
     """Licenses stated by documents: id, line_no (0: the whole text, else the line from 1), license_id.
 
     Equal digests need equal openings, so only texts and lines that open like a known license are
-    brought to canonical form; the opening is compared in the first four letters, which no
-    equivalent spelling changes.
+    brought to canonical form; the opening is compared in the first four letters after any
+    "the", which no equivalent spelling changes.
     """
     openings = sorted({_opening(text) for _, text in known})
 
     def opens_like_known(text: Column) -> Column:
-        first = F.regexp_extract(F.lower(text), r"^[^\p{L}\p{N}]*([\p{L}\p{N}]{1,4})", 1)
+        first = F.regexp_extract(F.lower(text), r"^[^\p{L}\p{N}]*(?:the[^\p{L}\p{N}]+)?([\p{L}\p{N}]{1,4})", 1)
         return first.isin(openings)
 
     text = F.col(text_col)
@@ -113,10 +79,10 @@ def scan_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = KNOWN_LICE
     start = F.when(F.col("line_no") == 0, F.regexp_replace(F.col("unit"), COPYRIGHT_LINE, "")).otherwise(F.col("unit"))
     digests = (units.where(opens_like_known(start))
                .select(id_col, "line_no", F.sha2(canonical_text(F.col("unit")), 256).alias("digest")))
-    return (digests.join(license_digests(docs.sparkSession, known), "digest")
+    return (digests.join(F.broadcast(license_digests(docs.sparkSession, known)), "digest")
             .select(id_col, "line_no", "license_id"))
 
 
 def _opening(text: str) -> str:
-    word = "".join(c if c.isalnum() else " " for c in text.lower()).split()[0]
-    return word[:4]
+    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    return words[words[0] == "the" and len(words) > 1][:4]
