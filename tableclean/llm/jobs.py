@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableclean.llm import decontaminate, licenses, line_dedup, mixing, near_duplicates, neighbours, secret_scan, toxicity, url_filter
+from tableclean.llm import decontaminate, licenses, line_dedup, mixing, near_duplicates, neighbours, prefix_tree, secret_scan, toxicity, url_filter
 from tableclean.llm.url_filter import Rule
 from tableclean.session import join_path
 
@@ -66,6 +66,11 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read(spark, folder, "documents"))
 
 
+def join_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nearly all of their three-word shingles."""
+    return prefix_tree.join_similar(read(spark, folder, "documents"))
+
+
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, with the documents kept out of training marked."""
     docs = read(spark, folder, "documents").select("doc_id", "text")

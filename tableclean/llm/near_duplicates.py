@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableclean.llm.word_hashes import WordHasher, mix, separators
+from tableclean.llm.word_hashes import mix, shingle_sets, spaced_words
 from tableclean.session import shared_dir
 
 SHINGLE = 5
@@ -43,43 +43,15 @@ SKETCH = 8  # 64-bit words of a parity sketch
 PAIRS_PER_ENTRY = 40  # groups up to about this size are compared pair by pair
 
 
-def _hasher() -> WordHasher:
-    is_word = np.ones(256, bool)
-    is_word[[0x20, *range(0x09, 0x0E)]] = False
-    table = separators(is_word)
-    # Byte 0 is a word character here, but 0 marks separators; 255 is free, as UTF-8 never uses it.
-    table[0] = 255
-    return WordHasher(table)
-
-
-def shingle_sets(texts: list[str | None], hasher: WordHasher) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text, in order."""
-    words: list[list[np.ndarray]] = [[] for _ in texts]
-    for owners, (hashes,) in hasher.batches(texts):
-        cuts = np.flatnonzero(np.diff(owners)) + 1
-        for first, part in zip(owners[np.r_[0, cuts]] if len(owners) else [], np.split(hashes, cuts)):
-            words[first].append(part)
-    for parts in words:
-        w = np.concatenate(parts) if parts else np.empty(0, np.uint64)
-        size = min(SHINGLE, len(w))
-        if not size:
-            yield w
-            continue
-        total = np.full(len(w) - size + 1, size, np.uint64)
-        for k in range(size):
-            total = mix(total + w[k:len(w) - size + 1 + k])
-        yield np.unique(total)
-
-
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document row: doc_id, n_shingles, digest and sketch of the set, and its bands left and right."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = _hasher()
+        hasher = spaced_words()
         rng = np.random.default_rng(20)
         seeds = rng.integers(1, 1 << 63, 2 * SIDE * BAND, dtype=np.uint64)
         for batch in batches:
             sizes, digests, bands, sketches = [], [], [], []
-            for tokens in shingle_sets(batch["text"].tolist(), hasher):
+            for tokens in shingle_sets(batch["text"].tolist(), hasher, SHINGLE):
                 sizes.append(len(tokens))
                 odd = np.bincount((tokens % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2
                 sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
@@ -223,10 +195,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         wanted = F.broadcast(wanted)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = _hasher()
+        hasher = spaced_words()
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "tokens": [t.tobytes() for t in shingle_sets(batch["text"].tolist(), hasher)]})
+                                "tokens": [t.tobytes() for t in shingle_sets(batch["text"].tolist(), hasher, SHINGLE)]})
 
     sets = docs.join(wanted, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary").checkpoint()
     links = link_candidates(tables, sets, distinct.select("doc_id", "set")).unionByName(copies)

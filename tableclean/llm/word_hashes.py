@@ -36,16 +36,24 @@ class WordHasher:
         self.powers, self.inverses = _powers(_BASE, _PIECE + 1), _powers(_INVERSE, _PIECE + 1)
 
     def _pieces(self, text: bytes) -> Iterator[bytes]:
-        """Cut a long text between words; a single word longer than a piece is cut too."""
-        while len(text) > _PIECE:
-            gaps = np.flatnonzero(self.table[np.frombuffer(text[:_PIECE], np.uint8)] == 0)
-            cut = int(gaps[-1]) + 1 if len(gaps) else _PIECE
-            yield text[:cut]
-            text = text[cut:]
-        yield text
+        """Cut a long text between words; a word longer than a piece makes a longer piece."""
+        start = 0
+        while len(text) - start > _PIECE:
+            cut, seen = 0, start
+            while not cut and seen < len(text):
+                gaps = np.flatnonzero(self.table[np.frombuffer(text[seen:seen + _PIECE], np.uint8)] == 0)
+                # The last gap of the first window, or the first one after a word that fills it.
+                cut = seen + int(gaps[-1 if seen == start else 0]) + 1 if len(gaps) else 0
+                seen += _PIECE
+            cut = cut or len(text)
+            yield text[start:cut]
+            start = cut
+        yield text[start:]
 
     def _hash(self, joined: bytes, heads: tuple[int, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
         chars = self.table[np.frombuffer(joined, np.uint8)]
+        if len(chars) >= len(self.powers):
+            self.powers, self.inverses = _powers(_BASE, len(chars) + 1), _powers(_INVERSE, len(chars) + 1)
         inside = np.zeros(len(chars) + 2, np.int8)
         inside[1:-1] = chars != 0
         edges = np.flatnonzero(np.diff(inside))
@@ -86,3 +94,32 @@ def separators(is_word: np.ndarray) -> np.ndarray:
     table = np.arange(256)
     table[65:91] += 32
     return np.where(is_word, table, 0)
+
+
+def spaced_words() -> WordHasher:
+    """A hasher of words separated by white space, A-Z lower-cased."""
+    is_word = np.ones(256, bool)
+    is_word[[0x20, *range(0x09, 0x0E)]] = False
+    table = separators(is_word)
+    # Byte 0 is a word character here, but 0 marks separators; 255 is free, as UTF-8 never uses it.
+    table[0] = 255
+    return WordHasher(table)
+
+
+def shingle_sets(texts: list[str | None], hasher: WordHasher, shingle: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's runs of ``shingle`` words, or of all its words if it has fewer."""
+    words: list[list[np.ndarray]] = [[] for _ in texts]
+    for owners, (hashes,) in hasher.batches(texts):
+        cuts = np.flatnonzero(np.diff(owners)) + 1
+        for first, part in zip(owners[np.r_[0, cuts]] if len(owners) else [], np.split(hashes, cuts)):
+            words[first].append(part)
+    for parts in words:
+        w = np.concatenate(parts) if parts else np.empty(0, np.uint64)
+        size = min(shingle, len(w))
+        if not size:
+            yield w
+            continue
+        total = np.full(len(w) - size + 1, size, np.uint64)
+        for k in range(size):
+            total = mix(total + w[k:len(w) - size + 1 + k])
+        yield np.unique(total)
