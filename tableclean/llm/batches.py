@@ -1,4 +1,4 @@
-"""Batches of rows sorted by group, cut so that no group is spread over two of them."""
+"""Helpers for steps between shuffles: stored intermediate tables, and batches that hold groups whole."""
 
 from __future__ import annotations
 
@@ -6,6 +6,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+
+from tableclean.session import scratch_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written to the shared folder and read again.
+
+    A checkpoint keeps the size estimate of its plan, which grows with every join of a loop until planning
+    itself takes minutes. A written table has its real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableclean.llm.batches import group_starts, whole_groups
+from tableclean.llm.batches import group_starts, stored, whole_groups
 from tableclean.llm.near_duplicates import components
 from tableclean.llm.word_hashes import mix, shingle_sets, spaced_words
 from tableclean.session import shared_dir
@@ -39,7 +39,7 @@ from tableclean.session import shared_dir
 SHINGLE = 3
 PERCENT = 90
 BUCKETS = 1 << 16
-SKETCH = 8  # 64-bit words of a parity sketch
+SKETCH = 8  # 64-bit words of the parity sketch of a small set; larger sets have at least one bit a shingle
 LARGE = 32  # groups beyond this size are first connected in trees of their own
 TREE_SHINGLES = 1 << 21  # of all documents in one tree
 
@@ -181,8 +181,10 @@ def sign(docs: DataFrame, counts: np.ndarray) -> DataFrame:
         for batch in batches:
             sizes, digests, sketches, prefixes = [], [], [], []
             for tokens in shingle_sets(batch["text"].tolist(), hasher, SHINGLE):
-                n = len(tokens)
-                odd = np.bincount((mix(tokens) % np.uint64(64 * SKETCH)).astype(int), minlength=64 * SKETCH) % 2
+                n, bits = len(tokens), 64 * SKETCH
+                while bits < n:
+                    bits *= 2
+                odd = np.bincount((mix(tokens) % np.uint64(bits)).astype(int), minlength=bits) % 2
                 sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
                 sizes.append(n)
                 digests.append(mix(tokens).sum(dtype=np.uint64).tobytes() + mix(~tokens).sum(dtype=np.uint64).tobytes() if n else None)
@@ -195,7 +197,15 @@ def sign(docs: DataFrame, counts: np.ndarray) -> DataFrame:
 
 def _may_link(a: str, b: str) -> Column:
     """False only for sets that provably differ in too many shingles: each of them flips one bit of a sketch."""
-    flipped = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH))
+    x, y = F.col(f"{a}.sketch"), F.col(f"{b}.sketch")
+    words = F.least(F.size(x), F.size(y))
+
+    def folded(sketch: Column, i: Column) -> Column:
+        """Word ``i`` of the sketch if it had the other one's size, half of its own at least."""
+        return F.when(F.size(sketch) > words, F.get(sketch, i).bitwiseXOR(F.get(sketch, i + words))).otherwise(F.get(sketch, i))
+
+    flipped = F.aggregate(F.sequence(F.lit(0), words - 1), F.lit(0),
+                          lambda total, i: total + F.bit_count(folded(x, i).bitwiseXOR(folded(y, i))))
     small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
     return (small * 100 >= large * PERCENT) & (flipped * (100 + PERCENT) <= (small + large) * (100 - PERCENT))
 
@@ -220,32 +230,36 @@ def join_similar(docs: DataFrame) -> DataFrame:
     """Per doc_id: n_shingles and component_id, the smallest doc_id that it is connected to."""
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    signed = sign(docs, count_shingles(docs)).checkpoint()
+    signed = stored(sign(docs, count_shingles(docs)), "signed")
     same = signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
     joined = signed.join(same, "digest")
-    links = joined.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b").checkpoint()
+    links = joined.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a != b")
+    links = stored(links, "links")
 
     # One document stands for all with the same set. Only shingles that others have too can connect it.
     spread = joined.where("doc_id = first").select("doc_id", F.explode("prefix").alias("token"))
     company = spread.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    entries = spread.join(company.select("token"), "token", "left_semi").withColumn("component", F.col("doc_id")).checkpoint()
+    entries = stored(spread.join(company.select("token"), "token", "left_semi").withColumn("component", F.col("doc_id")), "entries")
     sizes = signed.select("doc_id", "n_shingles", "sketch")
-    before = None
+    turn, few = 0, False
     while True:
         groups = (entries.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low != high").select("token", "size"))
-        apart = entries.join(groups, "token").checkpoint()
+        apart = stored(entries.join(groups, "token"), "apart")
         large = apart.where(F.col("size") > LARGE)
-        n_large = large.count()
-        if not n_large or n_large == before:
+        n_large = large.select("doc_id").distinct().count()
+        if few or not n_large:
             break
-        before = n_large
-        home = (large.groupBy("doc_id", "component").agg(F.max(F.struct("size", "token")).alias("home"))
+        # Copies of a text choose the same group: first the largest, later on any that they share.
+        order = F.col("size") if turn == 0 else F.xxhash64(F.lit(turn), "token")
+        home = (large.groupBy("doc_id", "component").agg(F.max(F.struct(order, "token")).alias("home"))
                 .select("doc_id", "component", F.col("home.token").alias("tree")))
         sized = home.join(sizes.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id")
         blocks = sized.groupBy("tree").agg(F.ceil(F.sum("n") / TREE_SHINGLES).alias("blocks"))
         members = sized.join(blocks, "tree").select("tree", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"), "doc_id", "component")
-        links = links.unionByName(_meet(docs, members)).checkpoint()
+        found = stored(_meet(docs, members), "links")
+        links, turn = links.unionByName(found), turn + 1
+        few = found.count() * 10 < n_large  # what is still apart is then left to the pairs
         entries = (apart.select("token", "doc_id").join(components(links), "doc_id", "left")
                    .select("token", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
 
@@ -255,8 +269,12 @@ def join_similar(docs: DataFrame) -> DataFrame:
                     & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
              .select(F.col("a.doc_id").alias("tree"), F.struct("a.doc_id", "a.component").alias("a"),
                      F.struct("b.doc_id", "b.component").alias("b")).distinct())
-    members = (pairs.select("tree", F.pmod(F.xxhash64("b.doc_id"), F.lit(LARGE)).alias("block"), F.explode(F.array("a", "b")).alias("m"))
+    pairs = stored(pairs, "pairs")
+    # Each document meets its partners in a tree of its own, or in several if it has many.
+    partners = pairs.groupBy("tree").agg(F.ceil(F.count(F.lit(1)) / LARGE).alias("blocks"))
+    members = (pairs.join(partners, "tree")
+               .select("tree", F.pmod(F.xxhash64("b.doc_id"), "blocks").alias("block"), F.explode(F.array("a", "b")).alias("m"))
                .select("tree", "block", "m.doc_id", "m.component").distinct())
-    found = components(links.unionByName(_meet(docs, members)))
+    found = components(links.unionByName(stored(_meet(docs, members), "links")))
     return (signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(found, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -71,6 +71,12 @@ def test_odd_texts(spark):
     check(spark, made_up_texts() + ["a\0b c", "a\0B C", "A\x1fb", "one\ttwo", "ONE two", "one\xa0two", "same", "SAME "])
 
 
+def test_long_texts_of_unequal_sketches(spark):
+    words = [f"w{i}" for i in range(1100)]
+    texts = [" ".join(words[:n]) for n in (1024, 1026, 1027, 1090, 500, 515)] + [" ".join(reversed(words))]
+    check(spark, texts)
+
+
 def test_large_groups(spark, monkeypatch):
     monkeypatch.setattr(prefix_tree, "LARGE", 5)
     monkeypatch.setattr(prefix_tree, "TREE_SHINGLES", 2000)
