@@ -32,6 +32,7 @@ from tableclean.sources.csv import is_missing_path
 
 BATCH_COL = "batch_id"
 TOMBSTONES = "_superseded"
+FIRST_DATES = "_first_dates"
 
 
 def _partition_path(base: str, batch_id: int) -> str:
@@ -104,18 +105,22 @@ def read_cleaned(spark: SparkSession, target: str) -> DataFrame:
 def merge_roster_batch(spark: SparkSession, target: str, batch: DataFrame, batch_id: int) -> None:
     """Merge a range of raw roster rows into the cleaned roster by fellow_id.
 
-    State and centre code are normalised on the way in; the enrolment date is
-    stored as text and parsed when the roster is read, with the format fixed by
-    the lowest position merged so far.
+    State and centre code are normalised on the way in; the enrolment date is stored as text. Which
+    format the dates have follows from the first date of all rows, and that row may be dropped as a
+    repeat. So each batch also stores its first date and its position, in a partition of its own.
     """
     normalised = fill_codes(normalise_state(batch))
     merge_first_per_key(spark, target, normalised, batch_id, ["fellow_id"])
+    date = F.min_by("enrollment_date", "src_row").alias("enrollment_date")
+    (batch.where("enrollment_date IS NOT NULL").agg(date, F.min("src_row").alias("src_row"))
+     .write.mode("overwrite").parquet(_partition_path(join_path(target, FIRST_DATES), batch_id)))
 
 
 def read_roster(spark: SparkSession, target: str) -> DataFrame:
-    """The merged roster with enrolment dates parsed in the column's single format."""
+    """The merged roster with enrolment dates parsed in the format of the first date ever merged."""
     df = read_cleaned(spark, target)
-    return df.withColumn("enrollment_date", parse_date_column(df, "enrollment_date"))
+    firsts = spark.read.parquet(join_path(target, FIRST_DATES))
+    return df.withColumn("enrollment_date", parse_date_column(df, "enrollment_date", source=firsts))
 
 
 def merge_in_ranges(spark: SparkSession, source: DataFrame, target: str, bounds: Sequence[int],

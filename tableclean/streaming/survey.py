@@ -10,9 +10,11 @@ the partitions of its own batch id, so when a batch is replayed after a stop
 its outputs are rewritten, not duplicated: with the query's checkpoint this
 gives exactly-once results.
 
-Files arrive in ascending position order (each new file holds later rows),
-so the first row kept for a key is the one with the lowest position; a row
-arriving later never replaces it, however old its ``submitted_at``.
+Exports arrive in ascending position order (each new one holds later rows), so
+the first row kept for a key is the one with the lowest position; a row
+arriving later never replaces it, however old its ``submitted_at``.  By default each
+file is an export of its own.  Where an export consists of several files, in any order,
+set ``files_per_trigger`` to ``ALL_FILES``: all files that are new form one batch.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ KEYS = ("fellow_id", "week")
 BATCH_COL = "batch_id"
 # A file may land long after newer ones; Spark skips files older than this, measured from the newest seen.
 ANY_AGE = "36500d"
+ALL_FILES = 1_000_000
 
 
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
