@@ -80,3 +80,17 @@ def parse_dates(df: DataFrame, column: str, formats=None, order_by: str = "src_r
     else:
         parsed = parse_date_column(df, column, order_by=order_by, formats=tuple(formats), explicit=True)
     return df.withColumn(column, parsed)
+
+
+# Notations of hand-typed dates where each value is read by itself: year first, or day first with slashes.
+DATED_FORMATS = ("yyyy-M-d", "d/M/yyyy")
+_TIME = r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def parse_dated(column: str, formats=DATED_FORMATS) -> Column:
+    """The day that each value names in any of ``formats``, alone or followed by a space and a time of day.
+
+    The time is ignored but must be a real one (HH:mm:ss). Values in any other form are null.
+    """
+    day = F.regexp_replace(F.col(column), _TIME, "")
+    return F.coalesce(*[try_parse_date(day, f) for f in formats])

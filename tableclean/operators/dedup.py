@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER_COL = "src_row"
+WIDE_KEY = 3
 
 
 def _order_cols(order_by) -> list[Column]:
@@ -105,14 +106,31 @@ def null_safe_join_cond(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return cond
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit hash of ``columns`` that is equal for equal values, null being equal to null only.
+
+    Grouping and joining whole rows by it moves 16 bytes a row instead of all texts.
+    """
+    # The hash functions skip nulls, so where the nulls are is hashed too.
+    values = [F.col(c) for c in columns]
+    nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    return F.struct(F.xxhash64(nulls, *values).alias("h1"), F.xxhash64(F.lit(1), nulls, *values).alias("h2"))
+
+
 def attach_first_position(df: DataFrame, keys: Sequence[str], order_by: str = ORDER_COL,
                           name: str = "first_src_row") -> DataFrame:
     """Append the lowest position of each row's key, keeping every row.
 
     The per-key minimum is pre-aggregated and joined back on the key with null
     equal to null; adaptive execution splits a hot key's partition on the large
-    side of that join.
+    side of that join.  Keys of more than ``WIDE_KEY`` columns, such as whole rows,
+    are grouped and joined by their fingerprint.
     """
+    if len(keys) > WIDE_KEY:
+        row, key = "__row", "__row_key"
+        hashed = df.withColumn(row, row_fingerprint(keys))
+        firsts = hashed.groupBy(F.col(row).alias(key)).agg(F.min(order_by).alias(name))
+        return hashed.join(firsts, hashed[row] == firsts[key], "left").drop(row, key)
     firsts = first_position_per_key(df, keys, order_by, name)
     right_keys = [f"__k{i}" for i in range(len(keys))]
     renamed = firsts.select(*[F.col(k).alias(r) for k, r in zip(keys, right_keys)], name)

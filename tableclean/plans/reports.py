@@ -476,22 +476,22 @@ LEFT JOIN hop ON s.fellow_id IS NOT DISTINCT FROM hop.from_id
 def centre_missing_weeks(spark: SparkSession, base_dir: str, weeks: int = 16) -> DataFrame:
     """Per learning centre of the cleaned log, the programme weeks (1 to 16) it sent no report for.
 
-    One row per centre code ('UNKNOWN' included) with at least one report in a
-    programme week: reported_weeks counts the distinct weeks reported and
+    One row per centre code of the log ('UNKNOWN' included), also where no report is
+    about a programme week: reported_weeks counts the distinct weeks reported and
     missing_weeks lists the others, ascending.  Week sets are bounded by the
     programme length, so collecting them per centre is cheap.
     """
     log = CleaningStages.from_dir(spark, base_dir).log_clean
-    per = (log.where(F.col("week_number").between(1, weeks)).select("alc_code", "week_number").distinct()
-           .groupBy("alc_code").agg(F.collect_set("week_number").alias("__weeks")))
+    week = F.when(F.col("week_number").between(1, weeks), F.col("week_number"))
+    per = log.groupBy("alc_code").agg(F.collect_set(week).alias("__weeks"))
     all_weeks = F.sequence(F.lit(1).cast("bigint"), F.lit(weeks).cast("bigint"))
     return per.select("alc_code", F.size("__weeks").cast("bigint").alias("reported_weeks"),
                       F.array_sort(F.array_except(all_weeks, F.col("__weeks"))).alias("missing_weeks"))
 
 
 CENTRE_MISSING_WEEKS_SQL = f"""
-WITH w AS (SELECT DISTINCT alc_code, week_number FROM ({CLEAN_WEEKLY_LOG_SQL}) l WHERE week_number BETWEEN 1 AND 16),
-     per AS (SELECT alc_code, list(week_number) AS weeks FROM w GROUP BY alc_code)
+WITH per AS (SELECT alc_code, coalesce(list(DISTINCT week_number) FILTER (week_number BETWEEN 1 AND 16), []) AS weeks
+             FROM ({CLEAN_WEEKLY_LOG_SQL}) l GROUP BY alc_code)
 SELECT alc_code, CAST(len(weeks) AS BIGINT) AS reported_weeks,
        list_sort(list_filter(range(1, 17), lambda x: NOT list_contains(weeks, x))) AS missing_weeks
 FROM per
