@@ -79,11 +79,15 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    covered = sorted((s, e) for s, _, e in spans)
+    # Candidates and spans both come by start, so one walk along both finds the overlaps.
+    covered, seen, reach, more = sorted((s, e) for s, _, e in spans), 0, 0, []
     for m in CANDIDATE.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, e in covered) and is_random(m[0]):
-            spans.append((m.start(), 3, m.end()))
-    return sorted(spans)
+        while seen < len(covered) and covered[seen][0] < m.end():
+            reach = max(reach, covered[seen][1])
+            seen += 1
+        if reach <= m.start() and is_random(m[0]):
+            more.append((m.start(), 3, m.end()))
+    return sorted(spans + more)
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:
