@@ -39,7 +39,7 @@ def test_numbers_are_compared_after_typing(spark):
 
 def test_runs_type_columns_they_do_not_know(spark):
     path = _file("alc_code,state,week_number,visitors,phone_number\nALC-1,lagos,1,5,0803\nALC-1,lagos,1,05,0803\nALC-1,lagos,1,5,803\n")
-    df = run.load_input(spark, path, "ALC log")
+    df = run.load_input(spark, path, "ALC log", infer_others=True)
     assert dict(df.dtypes)["visitors"] == "bigint" and dict(df.dtypes)["phone_number"] == "string"
     assert df.drop("src_row").distinct().count() == 2
 
