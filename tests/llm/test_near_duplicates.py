@@ -57,6 +57,12 @@ def test_chain_and_star(spark):
     check(spark, chained_texts())
 
 
+def test_words_of_any_length_are_one_word(spark):
+    long = "ab" * 600_000
+    texts = [f"a b c {long} d e f", f"{long}{long}x {long}{long}", f"{long}{long}x\n{long}{long} ", "a b c d e f", f"{long} " * 3 + "x y"]
+    check(spark, texts)
+
+
 def test_empty_and_null_ids(spark):
     docs = made_up_docs(spark, ["a b c", "a b c"])
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
