@@ -164,7 +164,7 @@ class ToxicityModel:
         return highest
 
 
-def train_toxicity(texts: list[str], labels: np.ndarray, epochs: int = 6, seed: int = 0) -> ToxicityModel:
+def train_toxicity(texts: list[str], labels: np.ndarray, epochs: int = 12, seed: int = 0) -> ToxicityModel:
     """Fit on texts and 0/1 labels of whole documents.
 
     Only some windows of a toxic document are toxic, so each epoch trains on the window that the
