@@ -141,13 +141,14 @@ class _ReplaceTable:
 
 
 def start_daily_submissions(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                            schema: StructType, files_per_trigger: int = 1,
+                            schema: StructType, files_per_trigger: int = ALL_FILES,
                             available_now: bool = True) -> list[StreamingQuery]:
     """Per UTC day of submission: distinct submissions and distinct fellows, kept up to date.
 
     Two stateful streaming queries deduplicate (day, position) and (day, fellow)
     in the state store and count per day; no watermark is set, so a row counts
-    however late it arrives.  Each trigger replaces a small per-day table.
+    however late it arrives.  The order of files doesn't matter either, so a trigger
+    takes all new ones, and replaces a small per-day table.
     """
     queries = []
     stream = survey_source(spark, source_dir, schema, files_per_trigger).withColumn(

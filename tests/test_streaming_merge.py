@@ -98,6 +98,16 @@ def test_daily_submissions(spark, sf):
     assert _rows(ss.read_daily_submissions(spark, out)) == _rows(want.select("day", "submissions", "fellows"))
 
 
+def test_daily_submissions_take_all_new_files_at_once(spark, sf, tmp_path):
+    files, landing = _land(spark, str(tmp_path))
+    for start, stop in ((0, 3), (3, len(files))):
+        _release(files, landing, start, stop)
+        for q in ss.start_daily_submissions(spark, landing, str(tmp_path / "out"), str(tmp_path / "ckpt"), tables.survey(spark, sf).schema):
+            _run(q)
+    for name in ("submissions", "fellows"):
+        assert len([f for f in os.listdir(tmp_path / "ckpt" / name / "commits") if f.isdigit()]) == 2
+
+
 def test_workbook_pickup_loads_each_file_once(spark, sf_small):
     from tests.xlsx_builder import build_workbook
 
