@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableclean.plans.cleaning import CleaningStages
+from tableclean.session import scratch_path
 
 NUMERIC_FEATURES = ["responses", "weeks_answered", "first_week", "last_week", "mean_rating",
                     "min_rating", "mean_words", "valid_phone_share", "late_share", "has_contact",
@@ -70,6 +71,10 @@ def completion_estimator(reg_param: float = 0.5) -> Pipeline:
 
 def completion_model_df(st: CleaningStages) -> DataFrame:
     data = examples(st)
+    # Training passes over the examples several times; the cleaning behind them should run once.
+    path = scratch_path(data.sparkSession, "completion-examples")
+    data.write.parquet(path)
+    data = data.sparkSession.read.schema(data.schema).parquet(path)
     train = data.where(~F.col("in_holdout") & F.col("label").isNotNull())
     if train.select("label").distinct().limit(2).count() < 2:
         # Without both outcomes among the training fellows there is nothing to

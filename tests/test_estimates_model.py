@@ -74,3 +74,20 @@ def test_completion_model_holdout_auc(spark, sf_mid):
     assert held.where((F.col("completion_probability") < 0) | (F.col("completion_probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="completion_probability", labelCol="label").evaluate(held)
     assert auc >= 0.65
+
+
+def test_completion_model_builds_its_examples_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(i):
+        seen.add(1)
+        return float(i % 7)
+
+    # Made-up fellows, every other of whom completed.
+    data = spark.range(40).select(
+        F.format_string("F%d", "id").alias("fellow_id"), F.udf(count, "double").asNondeterministic()("id").alias("responses"),
+        *[(F.col("id") % (k + 2)).cast("double").alias(c) for k, c in enumerate(model.NUMERIC_FEATURES[1:])],
+        (F.col("id") % 2).cast("double").alias("label"), (F.col("id") % 5 == 0).alias("in_holdout"))
+    monkeypatch.setattr(model, "examples", lambda st: data)
+    assert model.completion_model_df(None).count() == 40
+    assert seen.value == 40
