@@ -80,3 +80,20 @@ def test_sketches_keep_every_similar_pair(spark):
     full = [shingles(t) for t in texts]
     similar = {(i, j) for i, j, _ in rows if 100 * len(full[i] & full[j]) >= 75 * len(full[i] | full[j])}
     assert similar and similar <= kept and len(kept) < len(rows)
+
+
+def test_connected_copies_fill_no_tables(spark, monkeypatch):
+    # Made-up text with 300 copies that differ in one word each: all are similar to the first.
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:i % 190], f"x{i}", *words[i % 190 + 1:]]) for i in range(300)]
+    entries, tables = [], near_duplicates.candidate_tables
+
+    def watched(signed):
+        out = tables(signed).checkpoint()
+        entries.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "candidate_tables", watched)
+    found = near_duplicates.find_near_duplicates(made_up_docs(spark, texts)).collect()
+    assert len(found) == 300 and {r.component_id for r in found} == {0}
+    assert sum(entries) < 300
