@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tableclean.llm import near_duplicates
+from tableclean.session import shared_dir
 from tests.llm.odd_rows import made_up_docs, made_up_texts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -97,3 +99,17 @@ def test_connected_copies_fill_no_tables(spark, monkeypatch):
     found = near_duplicates.find_near_duplicates(made_up_docs(spark, texts)).collect()
     assert len(found) == 300 and {r.component_id for r in found} == {0}
     assert sum(entries) < 300
+
+
+def test_comparing_documents_stores_less_than_their_text(spark):
+    # Made-up documents of one-letter words, each followed by one that shares most of it, but not enough to be a copy.
+    rng = np.random.default_rng(11)
+    texts = []
+    for _ in range(30):
+        words = list(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 4720))
+        texts += [" ".join(words[:4000]), " ".join(words[720:])]
+    folder = Path(shared_dir(spark))
+    before = set(folder.rglob("part-*"))
+    assert near_duplicates.find_near_duplicates(made_up_docs(spark, texts)).where("kept").count() == len(texts)
+    written = sum(p.stat().st_size for p in set(folder.rglob("part-*")) - before)
+    assert written < sum(map(len, texts))
