@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +143,17 @@ def test_mix_job_keeps_documents_without_language_and_levels_sources(spark, sf_o
     tokens = [r[0] for r in mixed.where("source LIKE 'src%' AND source != 'src0'").groupBy("source")
               .agg(F.sum(F.col("n_tokens") * F.col("rate"))).select("sum((n_tokens * rate))").collect()]
     assert len(tokens) == 19 and max(tokens) < 1.001 * min(tokens)
+
+
+def test_toxicity_is_not_trained_on_the_driver(spark, monkeypatch):
+    # Made-up documents of two kinds.
+    docs = spark.createDataFrame([(i, "you are awful" if i % 2 else "a fine day") for i in range(20)], "doc_id long, text string")
+    driver, train = os.getpid(), toxicity.train_toxicity
+
+    def elsewhere(texts, labels):
+        assert os.getpid() != driver
+        return train(texts, labels)
+
+    monkeypatch.setattr(toxicity, "train_toxicity", elsewhere)
+    model = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))
+    assert model.score(["you are awful"])[0] > model.score(["a fine day"])[0]
