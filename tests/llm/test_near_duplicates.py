@@ -101,6 +101,23 @@ def test_connected_copies_fill_no_tables(spark, monkeypatch):
     assert sum(entries) < 300
 
 
+def test_one_stranger_to_a_large_group_makes_few_entries(spark, monkeypatch):
+    # Made-up text with 200 copies that differ in one word each, and some that share a good part of it but are no copies.
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:i % 190], f"x{i}", *words[i % 190 + 1:]]) for i in range(200)]
+    texts += [" ".join([*words[:130], *(f"y{i}z{k}" for k in range(30))]) for i in range(5)]
+    entries, tables = [], near_duplicates.candidate_tables
+
+    def watched(bands):
+        out = tables(bands).checkpoint()
+        entries.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "candidate_tables", watched)
+    check(spark, texts)
+    assert 0 < sum(entries) <= len(texts)
+
+
 def test_comparing_documents_stores_less_than_their_text(spark):
     # Made-up documents of one-letter words, each followed by one that shares most of it, but not enough to be a copy.
     rng = np.random.default_rng(11)
